@@ -52,6 +52,12 @@ def _sort_key(row):
                  for v in row)
 
 
+def _naive(x):
+    if isinstance(x, pd.Timestamp):
+        x = x.to_pydatetime()
+    return x.replace(tzinfo=None) if getattr(x, "tzinfo", None) is not None else x
+
+
 def _close(a, b, tol):
     if a is None or b is None:
         return a is None and b is None
@@ -64,7 +70,12 @@ def _close(a, b, tol):
             return a == b
         return abs(a - b) <= tol * max(1.0, abs(a), abs(b))
     if hasattr(a, "isoformat") and hasattr(b, "isoformat"):
-        return a.replace(tzinfo=None) == b.replace(tzinfo=None)
+        a, b = _naive(a), _naive(b)
+        if hasattr(a, "date") and not hasattr(b, "date"):
+            a = a.date()
+        if hasattr(b, "date") and not hasattr(a, "date"):
+            b = b.date()
+        return a == b
     return a == b
 
 
