@@ -32,11 +32,14 @@ def _norm(v):
             v = v.tz_convert("UTC").tz_localize(None)
         return v.to_pydatetime()
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
-        return [_norm(x) for x in v.tolist()]
+        v = v.tolist()
+        return [_norm(x) for x in v] if isinstance(v, list) else _norm(v)
     if isinstance(v, list):
         return [_norm(x) for x in v]
     if hasattr(v, "item"):
         return v.item()
+    if v is pd.NA or v is pd.NaT:
+        return None
     return v
 
 
