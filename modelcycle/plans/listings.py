@@ -186,3 +186,10 @@ SELECT r.role, coalesce(v.n, 1) AS latest_version, coalesce(v.n, 1) + 1 AS next_
        'models/price_check_' || r.role || CAST(coalesce(v.n, 1) AS VARCHAR) || '/' AS label
 FROM r LEFT JOIN v USING (role)
 """
+
+CLEAN_WITH_ID_SQL = f"""
+WITH s AS ({_KEPT_BY_TIER_SQL}), c AS (SELECT location, count(*) AS n FROM s GROUP BY location)
+SELECT s.listing_id, CASE WHEN c.n <= 10 THEN 'other' ELSE s.location END AS location,
+       s.area AS total_sqft, s.bath, s.price, s.bhk
+FROM s JOIN c USING (location)
+"""
