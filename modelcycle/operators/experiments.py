@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.timecol import instant, seconds_between
+from pyspark.sql.window import Window
+
+from ..functions.timecol import ceil_to, instant, seconds_between
 from ..sources.tables import once_per_id
 from .logjoin import (all_labels, feedback_score, in_window, join_feedback,
                       label_frame, not_after)
@@ -211,3 +213,95 @@ def composite_scores(latency: DataFrame, feedback: DataFrame, production: str, c
 
     rows = F.array(role_row("production", F.lit(None).cast("string")), role_row("candidate", call))
     return pair.select(F.inline(rows))
+
+
+def decision_replay(predictions: DataFrame, feedback: DataFrame, first, last, step_hours: int = 1,
+                    price_in_rating: bool = True, min_rows: int = 10, min_price_rows: int = 5) -> DataFrame:
+    """The promotion decision at every whole hour from ``first`` to ``last``, in one plan.
+
+    * Traffic: predictions are counted per hour bucket; each bucket counts
+      for the 24 hours whose one-day window holds it.
+    * Feedback metrics: a (prediction, feedback) pair counts for the hours
+      ``h`` with ``h >= prediction ts``, ``h >= feedback ts`` and
+      ``h < prediction ts + 7 days``, an interval of the hour grid.  Each
+      pair adds its figures at the first hour and removes them after the
+      last; running sums per variant give every hour's totals.
+    * Age: whole days since the variant's first prediction.
+
+    Only tables with one row per (variant, hour) are sorted, so the work on
+    the logs is one de-duplication, one join and a few aggregates.
+    """
+    step = step_hours * 3600
+    t0, t1 = instant(first), instant(last)
+    preds = once_per_id(predictions.where(F.col("ts") <= t1).select("id", "ts", "variant", "prediction"))
+
+    def hour_of(c):
+        return ceil_to(c, step)
+
+    # Requests in (h - 1 day, h] for every hour h.
+    per_hour = preds.groupBy("variant", hour_of("ts").alias("b")).agg(F.count(F.lit(1)).alias("n"))
+    spread = per_hour.select("variant", "n", F.explode(F.sequence(
+        F.col("b"), F.col("b") + F.expr("INTERVAL 23 HOURS"), F.expr(f"INTERVAL {step_hours} HOURS")))
+        .alias("h"))
+    traffic = (spread.where((F.col("h") >= t0) & (F.col("h") <= t1))
+               .groupBy("h", "variant").agg(F.sum("n").alias("requests")))
+    labels = traffic.groupBy("h").agg(_most_frequent("_BO").alias("production"),
+                                      _most_frequent("_CO").alias("candidate")) \
+        .where(F.col("production").isNotNull() & F.col("candidate").isNotNull())
+
+    # Feedback figures as step functions of h.
+    fb = once_per_id(feedback.where(F.col("feedback_ts") <= t1).select(
+        "id", "prediction_id", "feedback_type", "feedback_value", "feedback_ts"))
+    pairs = fb.join(preds.withColumnRenamed("id", "_pid"), F.col("prediction_id") == F.col("_pid"))
+    is_price = F.col("feedback_type") == "actual_price"
+    score = feedback_score()
+    rated = score if price_in_rating else F.when(~is_price, score)
+    priced = is_price & F.col("feedback_value").isNotNull() & F.col("prediction").isNotNull()
+    start = hour_of(F.greatest("ts", "feedback_ts"))
+    stop = hour_of(F.col("ts") + F.expr("INTERVAL 7 DAYS"))      # first hour no longer counted
+    figures = pairs.select(
+        "variant", start.alias("h_on"), stop.alias("h_off"),
+        F.lit(1).alias("rows"), F.when(rated.isNotNull(), 1).otherwise(0).alias("scored"),
+        F.coalesce(rated, F.lit(0.0)).alias("score_sum"),
+        F.when(priced, 1).otherwise(0).alias("priced"),
+        F.coalesce(F.when(priced, F.abs(F.col("prediction") - F.col("feedback_value"))), F.lit(0.0))
+        .alias("err_sum")).where(F.col("h_on") < F.col("h_off"))
+    measures = ["rows", "scored", "score_sum", "priced", "err_sum"]
+    on = figures.select("variant", F.col("h_on").alias("h"), *measures)
+    off = figures.select("variant", F.col("h_off").alias("h"), *[(-F.col(m)).alias(m) for m in measures])
+    marks = traffic.select("variant", "h", *[F.lit(0).cast(on.schema[m].dataType).alias(m) for m in measures])
+    deltas = on.unionByName(off).unionByName(marks).groupBy("variant", "h").agg(
+        *[F.sum(m).alias(m) for m in measures])
+    running = Window.partitionBy("variant").orderBy("h").rowsBetween(Window.unboundedPreceding, 0)
+    totals = deltas.select("variant", "h", *[F.sum(m).over(running).alias(m) for m in measures])
+    has = F.col("rows") >= min_rows
+    metrics = totals.select(
+        "variant", "h", has.alias("has_result"),
+        F.when(has, F.when(F.col("scored") > 0, F.col("score_sum") / F.col("scored")).otherwise(0.0))
+        .alias("rating"),
+        F.when(has & (F.col("priced") >= min_price_rows), F.col("err_sum") / F.col("priced")).alias("mae"))
+
+    first_seen = preds.groupBy("variant").agg(F.min("ts").alias("first_ts"))
+
+    def side(df, prefix, cols, label):
+        return df.select(F.col("variant").alias(f"{prefix}_v"), F.col("h").alias(f"{prefix}_h"),
+                         *[F.col(c).alias(f"{prefix}_{c}") for c in cols]), label
+
+    out = labels
+    for df, prefix, cols, label in ((traffic, "pt", ["requests"], "production"),
+                                    (traffic, "ct", ["requests"], "candidate"),
+                                    (metrics, "pm", ["has_result", "rating", "mae"], "production"),
+                                    (metrics, "cm", ["has_result", "rating", "mae"], "candidate")):
+        s, _ = side(df, prefix, cols, label)
+        out = out.join(s, (F.col(label) == F.col(f"{prefix}_v")) & (F.col("h") == F.col(f"{prefix}_h")),
+                       "left").drop(f"{prefix}_v", f"{prefix}_h")
+    out = out.join(first_seen.select(F.col("variant").alias("_cv"), "first_ts"),
+                   F.col("candidate") == F.col("_cv"), "left").drop("_cv")
+    age = F.floor(seconds_between(F.col("h"), F.col("first_ts")) / 86400).cast("int")
+    c_req = F.coalesce("ct_requests", F.lit(0)).cast("bigint")
+    decision, rule = decision_rules(c_req, F.col("pm_has_result"), F.col("cm_has_result"),
+                                    F.col("pm_rating"), F.col("cm_rating"), F.col("pm_mae"),
+                                    F.col("cm_mae"), age)
+    return out.select(F.col("h").alias("as_of"), "production", "candidate", c_req.alias("c_requests"),
+                      F.col("cm_rating").alias("c_rating"), F.col("pm_rating").alias("p_rating"),
+                      decision.alias("decision"), rule.alias("rule"))
