@@ -11,14 +11,19 @@ from .text import col_of
 def round_half_away(c, places: int = 2) -> Column:
     """Round to ``places`` decimals, halves away from zero, on the scaled double.
 
-    ``sign(x) * floor(|x| * 10^p + 0.5) / 10^p``: one explicit formula, so a
-    SQL check can reproduce it exactly (``round`` in DuckDB behaves the same,
-    while Spark's ``round`` works on the decimal text and ``bround`` rounds
-    halves to even).
+    With ``v = |x| * 10^p``: ``sign(x) * (floor(v) + (v - floor(v) >= 0.5)) / 10^p``.
+    The difference ``v - floor(v)`` is exact, so no second rounding step can
+    push a value like 267.49999999999997 up (``floor(v + 0.5)`` would).  One
+    explicit formula keeps SQL checks exact (DuckDB's ``round`` rounds the
+    scaled double the same way; Spark's ``round`` works on the decimal text
+    and ``bround`` rounds halves to even).
     """
     c = col_of(c)
     scale = float(10 ** places)
-    return F.signum(c) * F.floor(F.abs(c) * F.lit(scale) + F.lit(0.5)) / F.lit(scale)
+    v = F.abs(c) * F.lit(scale)
+    whole = F.floor(v)
+    up = F.when(v - whole >= F.lit(0.5), F.lit(1)).otherwise(F.lit(0))
+    return F.signum(c) * (whole + up) / F.lit(scale)
 
 
 def nan_to_null(c) -> Column:

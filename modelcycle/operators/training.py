@@ -21,9 +21,13 @@ from pyspark.ml.regression import (DecisionTreeRegressor, LinearRegression, Rand
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import ensure_checkpoint_dir
 from .evaluation import regression_metrics
 
 MAX_TREE_DEPTH = 30          # MLlib's limit; stands for "no depth limit"
+# Tree training: more nodes split per pass over the data, and node ids cached
+# (checkpointed under the shared folder) instead of re-derived each level.
+TREE_MEMORY_MB = 1024
 LINEAR_TOL = 1e-12
 LINEAR_MAX_ITER = 1000
 
@@ -78,18 +82,21 @@ def estimator(setting: Setting, n: int, sy: float, features: str = "features", l
         return linear_estimator(setting.family, p, n, sy, features, label)
     if setting.family == "decision_tree":
         return DecisionTreeRegressor(featuresCol=features, labelCol=label,
-                                     maxDepth=min(int(p.get("max_depth", 5)), MAX_TREE_DEPTH), seed=seed)
+                                     maxDepth=min(int(p.get("max_depth", 5)), MAX_TREE_DEPTH), seed=seed,
+                                     maxMemoryInMB=TREE_MEMORY_MB, cacheNodeIds=True)
     if setting.family == "random_forest":
         depth = p.get("max_depth")
         return RandomForestRegressor(featuresCol=features, labelCol=label,
                                      numTrees=int(p.get("n_estimators", 100)),
                                      maxDepth=MAX_TREE_DEPTH if depth is None else min(int(depth), MAX_TREE_DEPTH),
-                                     featureSubsetStrategy="all", seed=seed)
+                                     featureSubsetStrategy="all", seed=seed,
+                                     maxMemoryInMB=TREE_MEMORY_MB, cacheNodeIds=True)
     raise ValueError(setting.family)
 
 
 def fit(setting: Setting, train: DataFrame, features: str = "features", label: str = "price"):
     """Fit one setting on ``train`` (penalties converted for its rows)."""
+    ensure_checkpoint_dir(train.sparkSession)
     n, sy = label_stats(train, label)
     return estimator(setting, n, sy, features, label).fit(train)
 
@@ -111,7 +118,7 @@ SEARCH_GRID = (
 
 
 def cross_validate(settings: list[Setting], data: DataFrame, folds: int = 3, fold_col: str = "fold",
-                   features: str = "features", label: str = "price", parallelism: int = 4) -> list[tuple]:
+                   features: str = "features", label: str = "price", parallelism: int = 8) -> list[tuple]:
     """Mean held-out MSE of each setting over the folds: ``[(setting, cv_mse), ...]``.
 
     The fits are independent Spark jobs; a thread pool submits several at

@@ -303,28 +303,38 @@ def _next_version(spark, data_dir, role: str) -> int:
     return int(mv.where(F.col("role") == role).first().next_version)
 
 
-def search(spark: SparkSession, data_dir: str, save: bool = True) -> SearchResult:
+def search_key(p: Prepared) -> str:
+    """Identifies a search: the cleaned input, the grid and the library version."""
+    from .. import __version__
+    text = json.dumps([p.fingerprint, repr(tr.SEARCH_GRID), __version__])
+    return hashlib.sha1(text.encode()).hexdigest()[:16]
+
+
+def search(spark: SparkSession, data_dir: str, save: bool = True, reuse: bool = True) -> SearchResult:
     """Run (or reuse) the model search for the newest listing version.
 
-    The best family's pipeline is saved under the next production version;
-    a search already saved for the same cleaned input is loaded instead.
+    The best family's pipeline is saved under the next production version.
+    With ``reuse``, a search already run in this session or saved for the
+    same cleaned input, grid and library version is loaded instead.
     """
     p = prepare(spark, data_dir)
-    memo = (id(spark), os.path.abspath(data_dir), p.fingerprint)
-    if memo in _SEARCH:
+    key = search_key(p)
+    memo = (id(spark), os.path.abspath(data_dir), key)
+    if reuse and memo in _SEARCH:
         return _SEARCH[memo]
     root = registry_root(spark, data_dir)
     version = _next_version(spark, data_dir, "BO")
     path = os.path.join(root, "models", f"price_check_BO{version}")
-    board_path = os.path.join(root, "search", p.fingerprint)
-    try:
-        board = json.loads(spark.read.text(os.path.join(board_path, "leaderboard.json")).first().value)
-        best = load_model(path)
-        result = SearchResult(board, next(r["family"] for r in board if r["is_best"]), best, path)
-        _SEARCH[memo] = result
-        return result
-    except Exception:
-        pass
+    board_path = os.path.join(root, "search", key)
+    if reuse:
+        try:
+            board = json.loads(spark.read.text(os.path.join(board_path, "leaderboard.json")).first().value)
+            best = load_model(path)
+            result = SearchResult(board, next(r["family"] for r in board if r["is_best"]), best, path)
+            _SEARCH[memo] = result
+            return result
+        except Exception:  # nothing saved yet for this input: search below
+            pass
     rows, models = run_search(p)
     best_row = next(r for r in rows if r["is_best"])
     pipeline = PipelineModel(stages=p.encoder.stages + [models[best_row["family"]]])
