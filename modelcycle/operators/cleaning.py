@@ -4,10 +4,10 @@ The steps run in a fixed order, and the order matters: the two outlier
 filters group by the exact location text, before names are stripped.
 
 Group statistics (per location, per location and bedroom tier) are computed
-with ``groupBy`` and joined back.  The statistics tables have one row per
-group, so AQE broadcasts them when they are small and the listing rows are
-never shuffled; a window over the location would sort a busy location in a
-single task instead.
+with ``groupBy`` (partial aggregation in every task) and joined back with
+:func:`~modelcycle.operators.joins.join_stats`: a statistics table within a
+checked row count is broadcast, so the listing rows are never shuffled.  A
+window over the location would instead sort a busy location in one task.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql.types import DoubleType, FloatType
 
 from ..functions.numeric import round_half_away
 from ..functions.text import leading_int, range_midpoint, strip_ws
+from .joins import join_stats
 
 # A stripped location with this many rows or fewer folds into OTHER.
 RARE_LOCATION_MAX_ROWS = 10
@@ -70,8 +71,9 @@ def location_sigma_flags(rows: DataFrame) -> DataFrame:
                                          F.stddev_pop("ppsf").alias("loc_sd"))
     z = F.when(F.col("loc_sd") != 0, (F.col("ppsf") - F.col("loc_mean")) / F.col("loc_sd"))
     rz = round_half_away(F.col("z"), 9)
-    return (rows.join(stats, rows["location"].eqNullSafe(stats["location"]), "left")
-            .drop(stats["location"])
+    stats = stats.withColumnRenamed("location", "_loc")
+    return (join_stats(rows, stats, rows["location"].eqNullSafe(stats["_loc"]))
+            .drop("_loc")
             .withColumn("z", z)
             .withColumn("kept", F.coalesce((rz > -1) & (rz <= 1), F.lit(False))))
 
@@ -89,7 +91,7 @@ def lower_tier_flags(rows: DataFrame) -> DataFrame:
                          F.when(F.col("lower_count") > TIER_MIN_ROWS, F.col("_tier_mean"))
                          .alias("lower_mean"), "lower_count")
     cond = rows["location"].eqNullSafe(lower["_loc"]) & (rows["bhk"] == lower["_bhk"])
-    return (rows.join(lower, cond, "left").drop("_loc", "_bhk")
+    return (join_stats(rows, lower, cond).drop("_loc", "_bhk")
             .withColumn("dropped", F.coalesce(F.col("ppsf") < F.col("lower_mean"), F.lit(False))))
 
 
@@ -118,6 +120,6 @@ def clean(raw: DataFrame) -> DataFrame:
     """
     rows = kept_by_tier(raw).withColumn("location", strip_ws("location"))
     buckets = rare_location_buckets(rows).select(F.col("location").alias("_loc"), "bucket")
-    out = rows.join(buckets, rows["location"].eqNullSafe(buckets["_loc"]), "left")
+    out = join_stats(rows, buckets, rows["location"].eqNullSafe(buckets["_loc"]))
     return out.select("listing_id", F.col("bucket").alias("location"),
                       F.col("area").alias("total_sqft"), "bath", "price", "bhk")

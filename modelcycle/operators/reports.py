@@ -16,6 +16,7 @@ from ..functions.numeric import round_half_away
 from ..functions.text import strip_ws
 from ..functions.timecol import utc_date
 from ..sources.tables import once_per_id
+from .joins import join_stats
 from .logjoin import all_labels, in_window, join_feedback, label_frame, not_after
 
 LATENCY = "prediction_time_ms"
@@ -173,7 +174,7 @@ def residual_diagnostics(predictions: DataFrame, feedback: DataFrame) -> DataFra
     pairs = price_pairs(predictions, feedback)
     ranges = pairs.groupBy("variant").agg(F.min("actual").alias("actual_min"),
                                           F.max("actual").alias("actual_max"))
-    return pairs.join(ranges, "variant").select(
+    return join_stats(pairs, ranges, "variant", "inner").select(
         "feedback_id", "variant", "actual", "predicted",
         (F.col("actual") - F.col("predicted")).alias("residual"), "actual_min", "actual_max")
 

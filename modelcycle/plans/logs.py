@@ -181,3 +181,41 @@ SELECT f.id, att.prediction_id, f.feedback_type, f.feedback_value,
             WHEN k.id IS NULL THEN 'unknown_prediction' END AS reject_reason
 FROM f JOIN att USING (id) LEFT JOIN k ON k.id = att.prediction_id
 """
+
+
+def _reconcile_sql() -> str:
+    num = "'[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?'"
+
+    def differs(text: str, log: str) -> str:
+        t = f"regexp_replace({text}, '^\\s+|\\s+$', '', 'g')"
+        parsed = f"CASE WHEN regexp_full_match({t}, {num}) THEN CAST({t} AS DOUBLE) END"
+        nan = f"coalesce({text} = '__nan__', false)"
+        return f"(NOT coalesce({parsed} IS NOT DISTINCT FROM CAST({log} AS DOUBLE), false) OR {nan})"
+
+    def field(key: str) -> str:
+        return f"json_extract_string(doc, '$.{key}')"
+
+    sqft = f"coalesce({field('total_sqft')}, {field('sqft')})"
+    mismatch = " OR ".join([
+        differs(sqft, "p.sqft"), differs(field("bhk"), "p.bhk"), differs(field("bath"), "p.bath"),
+        f"NOT coalesce({field('location')} IS NOT DISTINCT FROM p.location, false)",
+        differs(field("prediction"), "p.prediction")])
+    return f"""
+WITH p AS (SELECT DISTINCT id, sqft, bhk, bath, location, prediction FROM prediction_logs),
+d AS (SELECT DISTINCT id AS feature_id, prediction_id, features FROM feature_logs),
+v AS (SELECT *, regexp_replace(features, '(:\\s*)-?NaN', '\\1"__nan__"', 'g') AS doc FROM d),
+w AS (SELECT *, coalesce(json_valid(doc) AND starts_with(trim(doc), '{{')
+                         AND ends_with(trim(doc), '}}'), false) AS ok FROM v),
+n AS (SELECT prediction_id, count(*) AS docs FROM d WHERE prediction_id IS NOT NULL GROUP BY 1),
+j AS (SELECT w.*, p.id AS pid, p.sqft, p.bhk, p.bath, p.location, p.prediction, n.docs
+      FROM w LEFT JOIN p ON p.id = w.prediction_id LEFT JOIN n ON n.prediction_id = w.prediction_id)
+SELECT p.id AS prediction_id, NULL::BIGINT AS feature_id, 'missing_features' AS problem FROM p
+WHERE NOT EXISTS (SELECT 1 FROM d WHERE d.prediction_id = p.id)
+UNION ALL SELECT prediction_id, feature_id, 'orphan_features' FROM j WHERE pid IS NULL
+UNION ALL SELECT prediction_id, feature_id, 'unparsable' FROM j WHERE NOT ok
+UNION ALL SELECT prediction_id, feature_id, 'mismatch' FROM j p WHERE pid IS NOT NULL AND ok AND ({mismatch})
+UNION ALL SELECT prediction_id, feature_id, 'multiple' FROM j WHERE pid IS NOT NULL AND docs > 1
+"""
+
+
+FEATURE_LOG_RECONCILE_SQL = _reconcile_sql()

@@ -112,3 +112,10 @@ def test_reconcile_problems(spark):
     got = sorted(tuple(r) for r in lg.reconcile(preds, docs).collect())
     assert got == [(1, 10, "multiple"), (1, 14, "multiple"), (2, 11, "mismatch"), (3, 12, "unparsable"),
                    (4, None, "missing_features"), (9, 13, "orphan_features")]
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_reconcile_matches_reference_sql(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_same(jobs.feature_log_reconcile(spark, data_dir), data_dir, jobs.FEATURE_LOG_RECONCILE_SQL,
+                ["prediction_id", "feature_id", "problem"])
