@@ -382,7 +382,9 @@ def experiment_runs(spark: SparkSession, data_dir: str, res: SearchResult) -> Da
 def record_runs(spark: SparkSession, data_dir: str, res: SearchResult) -> None:
     """Append one run per family to the experiment table (once per cleaned input)."""
     p = prepare(spark, data_dir)
-    runs = experiment_runs(spark, data_dir, res).withColumn("fingerprint", F.lit(p.fingerprint))
+    raw_fp = fingerprint(Tables(spark, data_dir).raw_listings()).first().fingerprint
+    runs = (experiment_runs(spark, data_dir, res).withColumn("fingerprint", F.lit(p.fingerprint))
+            .withColumn("raw_fingerprint", F.lit(raw_fp)))
     append_new(runs, os.path.join(registry_root(spark, data_dir), "experiments"), ["fingerprint", "family"])
 
 
