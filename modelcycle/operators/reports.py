@@ -1,9 +1,8 @@
 """Per-variant serving reports over the prediction and feedback logs.
 
-Exact percentiles (``percentile``) keep the distinct values of each group in
-the aggregation buffer; they serve time-windowed reports.  For whole-log,
-per-day figures use :func:`approx_latency_percentiles`, whose buffer is a
-fixed-size sketch.
+Exact percentiles come from :mod:`~modelcycle.operators.quantiles` (a
+two-pass selection that never buffers a whole group); the approximate
+report uses ``percentile_approx``, a fixed-size sketch per group.
 """
 
 from __future__ import annotations
@@ -18,6 +17,7 @@ from ..functions.timecol import utc_date
 from ..sources.tables import once_per_id
 from .joins import join_stats
 from .logjoin import all_labels, in_window, join_feedback, label_frame, not_after
+from .quantiles import quantile_columns
 
 LATENCY = "prediction_time_ms"
 
@@ -31,12 +31,12 @@ def latency_stats(predictions: DataFrame, as_of, hours: float = 24) -> DataFrame
     """Unrounded latency figures per variant with rows in the window."""
     recent = once_per_id(predictions.where(in_window("ts", as_of, hours=hours))
                          .select("id", "variant", LATENCY))
-    pct = F.percentile(F.col(LATENCY), F.array(F.lit(0.95), F.lit(0.99)))
-    return (recent.groupBy("variant")
-            .agg(F.count(F.lit(1)).alias("requests"), F.avg(LATENCY).alias("avg_ms"),
-                 pct.alias("_pct"), F.min(LATENCY).alias("min_ms"), F.max(LATENCY).alias("max_ms"))
-            .select("variant", "requests", "avg_ms", F.col("_pct")[0].alias("p95_ms"),
-                    F.col("_pct")[1].alias("p99_ms"), "min_ms", "max_ms"))
+    stats = recent.groupBy("variant").agg(
+        F.count(F.lit(1)).alias("requests"), F.avg(LATENCY).alias("avg_ms"),
+        F.min(LATENCY).alias("min_ms"), F.max(LATENCY).alias("max_ms"))
+    pct = quantile_columns(recent, ["variant"], LATENCY, (0.95, 0.99), ("p95_ms", "p99_ms"))
+    return stats.join(pct, "variant", "left").select(
+        "variant", "requests", "avg_ms", "p95_ms", "p99_ms", "min_ms", "max_ms")
 
 
 def latency_summary(predictions: DataFrame, as_of, hours: float = 24, variants=None) -> DataFrame:
@@ -130,8 +130,9 @@ def daily_variant_report(predictions: DataFrame, feedback: DataFrame) -> DataFra
     preds = once_per_id(predictions.select("id", "ts", "variant", LATENCY)).withColumn(
         "day", utc_date("ts"))
     daily = preds.groupBy("day", "variant").agg(
-        F.count(F.lit(1)).alias("requests"), F.avg(LATENCY).alias("avg_ms"),
-        F.percentile(F.col(LATENCY), F.lit(0.95)).alias("p95_ms"))
+        F.count(F.lit(1)).alias("requests"), F.avg(LATENCY).alias("avg_ms"))
+    daily = daily.join(quantile_columns(preds, ["day", "variant"], LATENCY, (0.95,), ("p95_ms",)),
+                       ["day", "variant"], "left")
     fb = once_per_id(feedback.select("id", "prediction_id", "feedback_type", "feedback_value"))
     joined = fb.join(preds.select("id", "day", "variant").withColumnRenamed("id", "_pid"),
                      F.col("prediction_id") == F.col("_pid"))
