@@ -154,3 +154,20 @@ def default_params(model) -> dict[str, str]:
         if model.isDefined(p):
             out[p.name] = str(model.getOrDefault(p))
     return out
+
+
+def compare_runs(runs: DataFrame, metric: str = "test_r2", higher_is_better: bool = True) -> DataFrame:
+    """The best run by one metric of the runs' ``metrics`` map: ``family, metric, value``.
+
+    Ties go to the earlier run in the search order when ``runs`` carries an
+    ``order`` column, else to the smaller family name.
+    """
+    value = F.col("metrics").getItem(metric)
+    scored = runs.select("family", value.alias("value"),
+                         (F.col("order") if "order" in runs.columns else F.lit(0)).alias("_order"))
+    scored = scored.where(F.col("value").isNotNull())
+    key = F.struct((F.col("value") if higher_is_better else -F.col("value")).alias("v"),
+                   (-F.col("_order")).alias("o"))
+    best = scored.agg(F.max_by(F.struct("family", "value"), key).alias("b"))
+    return best.select(F.col("b.family").alias("family"), F.lit(metric).alias("metric"),
+                       F.col("b.value").alias("value"))

@@ -15,6 +15,7 @@ import hashlib
 import json
 import os
 import threading
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -188,9 +189,11 @@ def fit_elastic_net(spark: SparkSession, data_dir: str, alpha: float = 0.1, l1_r
 # ---------------------------------------------------------------- trees
 
 def _tree_rows(p: Prepared, settings) -> list:
+    """Fit the settings concurrently (independent Spark jobs) and summarise each tree model."""
+    with ThreadPoolExecutor(max_workers=max(1, len(settings))) as pool:
+        models = list(pool.map(lambda s: tr.fit(s, p.train()), settings))
     rows = []
-    for s in settings:
-        model = tr.fit(s, p.train())
+    for s, model in zip(settings, models):
         m = tr.evaluate(model, p.test())
         params = s.as_dict()
         if s.family == "decision_tree":
@@ -251,30 +254,41 @@ class SearchResult:
 _SEARCH: dict = {}
 
 
+def _search_family(family: str, param_sets, train: DataFrame, test: DataFrame):
+    settings = [tr.Setting(family, ps) for ps in param_sets]
+    cv_mse = None
+    if len(settings) > 1:
+        cv = tr.cross_validate(settings, train)
+        chosen = tr.choose(cv)
+        cv_mse = dict(cv)[chosen]
+    else:
+        chosen = settings[0]
+    model = tr.fit(chosen, train)
+    m = tr.evaluate(model, test)
+    train_m = tr.evaluate(model, train)
+    params = {k: str(v) for k, v in chosen.as_dict().items()}
+    row = {"family": family, "params": {**tr.default_params(model), **params}, "tuned": params,
+           "test_mse": m["mse"], "test_rmse": m["rmse"], "test_mae": m["mae"],
+           "test_r2": m["r2"], "train_r2": train_m["r2"], "cv_mse": cv_mse}
+    return row, model
+
+
 def run_search(p: Prepared, grid=tr.SEARCH_GRID) -> tuple[list, dict]:
-    """Cross-validate, refit and test every family; returns (rows, fitted models)."""
+    """Cross-validate, refit and test every family; returns (rows, fitted models).
+
+    Families are searched concurrently (their fits are independent Spark
+    jobs); a family that fails is skipped, and rows keep the grid's order.
+    """
     train, test = p.train(), p.test()
+    with ThreadPoolExecutor(max_workers=len(grid)) as pool:
+        futures = [(family, pool.submit(_search_family, family, ps, train, test)) for family, ps in grid]
     rows, models = [], {}
-    for family, param_sets in grid:
-        settings = [tr.Setting(family, ps) for ps in param_sets]
+    for family, fut in futures:
         try:
-            cv_mse = None
-            if len(settings) > 1:
-                cv = tr.cross_validate(settings, train)
-                chosen = tr.choose(cv)
-                cv_mse = dict(cv)[chosen]
-            else:
-                chosen = settings[0]
-            model = tr.fit(chosen, train)
-            m = tr.evaluate(model, test)
-            train_m = tr.evaluate(model, train)
+            row, model = fut.result()
         except Exception:  # a family that fails is skipped, as the search promises
             continue
-        params = {k: str(v) for k, v in chosen.as_dict().items()}
-        defaults = tr.default_params(model)
-        rows.append({"family": family, "params": {**defaults, **params}, "tuned": params,
-                     "test_mse": m["mse"], "test_rmse": m["rmse"], "test_mae": m["mae"],
-                     "test_r2": m["r2"], "train_r2": train_m["r2"], "cv_mse": cv_mse})
+        rows.append(row)
         models[family] = model
     order = {f: i for i, f in enumerate(FAMILY_ORDER)}
     ranked = sorted(rows, key=lambda r: (-(r["test_r2"] if r["test_r2"] is not None else float("-inf")),
@@ -388,8 +402,12 @@ def record_runs(spark: SparkSession, data_dir: str, res: SearchResult) -> None:
     append_new(runs, os.path.join(registry_root(spark, data_dir), "experiments"), ["fingerprint", "family"])
 
 
-def experiment_run_log(spark: SparkSession, data_dir: str, metric: str = "test_r2") -> DataFrame:
-    """One run per family with parameters, numeric metrics and the dataset profile."""
+def experiment_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One run per family with parameters, numeric metrics and the dataset profile.
+
+    :func:`~modelcycle.operators.training.compare_runs` picks the best run by
+    any recorded metric.
+    """
     res = search(spark, data_dir)
     record_runs(spark, data_dir, res)
     return experiment_runs(spark, data_dir, res)

@@ -127,8 +127,14 @@ def test_search_laws_and_round_trip(spark, sf001):
     assert all(a.test_r2 >= b.test_r2 for a, b in zip(ranks, ranks[1:]))
     trip = jobs.model_round_trip(spark, sf001).first()
     assert trip.rows > 0 and trip.differing == 0 and trip.max_abs_diff == 0.0
-    runs = jobs.experiment_run_log(spark, sf001).collect()
+    runs_df = jobs.experiment_run_log(spark, sf001)
+    runs = runs_df.collect()
     assert {r.family for r in runs if r.best_by_r2} == {r.family for r in board if r.is_best}
+    from modelcycle.operators.training import compare_runs
+    best = compare_runs(runs_df, "test_r2").first()
+    assert best.family == next(r.family for r in board if r.is_best)
+    lowest_mse = compare_runs(runs_df, "test_mse", higher_is_better=False).first()
+    assert lowest_mse.value == min(r.test_mse for r in board)
 
 
 def test_candidate_rotation(spark, sf001):
