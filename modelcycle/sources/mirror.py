@@ -63,3 +63,39 @@ def valid_records(lines: DataFrame, kind: str) -> DataFrame:
         "file", "line_no", text_as_utc(j["ts"]).alias("ts"),
         j["prediction_id"].try_cast("bigint").alias("prediction_id"),
         j["db_error"].alias("db_error"), F.col("line").alias("record"))
+
+
+def scan_json_log(spark, path: str, kind: str = "predictions") -> tuple[DataFrame, DataFrame]:
+    """``(records, malformed)`` read straight from JSON-line files under ``path``.
+
+    Files are read as text lines with their file name and each line is
+    parsed as the mirror table's lines are (complete JSON objects only;
+    anything else goes to ``malformed``).  Line numbers are not known when
+    files are split across tasks, so ``line_no`` is NULL.  A path with no
+    files gives two empty frames.
+    """
+    try:
+        text = spark.read.text(path)
+        text.schema
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        text = spark.createDataFrame([], "value STRING")
+    lines = text.select(F.input_file_name().alias("file"), F.lit(None).cast("bigint").alias("line_no"),
+                        F.col("value").alias("line"))
+    if kind == "predictions":
+        return prediction_records(lines)
+    fields = FEEDBACK_FIELDS
+    j, ok = parse_json_line(F.col("line"), fields)
+    parsed = lines.where(F.col("file").endswith(f"{kind}.jsonl")).select("file", "line_no", "line",
+                                                                          j.alias("j"), ok.alias("ok"))
+    records = parsed.where("ok").select("file", "line_no", text_as_utc(F.col("j.ts")).alias("ts"),
+                                        *[F.col(f"j.{c}").alias(c) for c in
+                                          ("prediction_id", "feedback_type", "feedback_value",
+                                           "feedback_text", "user_ip", "db_error")])
+    return records, parsed.where(~F.col("ok")).select("file", "line_no", "line")
+
+
+def append_json(df: DataFrame, path: str) -> None:
+    """Append records as JSON lines (the mirror's own format)."""
+    df.write.mode("append").json(path)

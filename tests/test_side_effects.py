@@ -71,3 +71,25 @@ def test_batch_scoring_logs_once(spark, sf001, tmp_path):
     assert spark.read.parquet(path + "_features").count() == log.count()
     errors = spark.read.parquet(path + "_errors").agg(F.sum("value")).first()[0]
     assert errors == scored.where("error_type IS NOT NULL").count()
+
+
+def test_json_log_files_scan(spark, tmp_path):
+    from modelcycle.sources.mirror import append_json, scan_json_log
+    folder = tmp_path / "mirror"
+    folder.mkdir()
+    # Made-up mirror lines: two records, a truncated one and stray text.
+    (folder / "predictions.jsonl").write_text(
+        '{"ts": "2026-11-20 10:11:12.5", "variant": "v", "sqft": 1200.0, "prediction_id": 7}\n'
+        '{"ts": "2026-11-20 10:11:13", "variant": "v", "db_error": "refused"}\n'
+        '{"ts": "2026-11-20 10:11:14", "vari\n'
+        'Traceback (most recent call last):\n')
+    records, malformed = scan_json_log(spark, str(folder))
+    assert records.count() == 2 and malformed.count() == 2
+    assert {r.db_error for r in records.collect()} == {None, "refused"}
+    out = tmp_path / "copy"
+    append_json(records.drop("file", "line_no").withColumn("ts", F.date_format("ts", "yyyy-MM-dd HH:mm:ss.SSSSSS")),
+                str(out))
+    lines = spark.read.text(str(out)).count()
+    assert lines == 2
+    missing, _ = scan_json_log(spark, str(tmp_path / "nothing"))
+    assert missing.count() == 0
