@@ -69,10 +69,18 @@ def parse_feature_doc(doc: Column) -> list[Column]:
             _number(field("prediction")).alias("prediction"), ok.alias("parsed")]
 
 
+def parsed_features(feature_logs: DataFrame) -> DataFrame:
+    """Typed feature columns for every logged document, repeated copies included.
+
+    Callers filter by time first and de-duplicate after, so that the
+    de-duplication shuffle sees only the rows a window needs.
+    """
+    return feature_logs.select("id", "prediction_id", "ts", *parse_feature_doc(F.col("features")))
+
+
 def extract_features(feature_logs: DataFrame) -> DataFrame:
     """One row per distinct document id with typed feature columns."""
-    docs = once_per_id(feature_logs)
-    return docs.select("id", "prediction_id", "ts", *parse_feature_doc(F.col("features")))
+    return parsed_features(once_per_id(feature_logs))
 
 
 def fallback_frame(spark: SparkSession, sample=FALLBACK_SAMPLE) -> DataFrame:
@@ -91,15 +99,33 @@ def newest_rows(df: DataFrame, n: int, order=("ts", "id")) -> DataFrame:
     return df.orderBy(*[F.col(c).desc() for c in order]).limit(n)
 
 
+def newest_distinct(df: DataFrame, n: int) -> DataFrame:
+    """The ``n`` distinct ids with the greatest ``(ts, id)`` of a log whose copies are identical.
+
+    A top-k over the raw rows is taken with room for copies (``2n``, then
+    doubling) until it holds ``n`` distinct ids or the whole input, so the
+    log is never de-duplicated as a whole.
+    """
+    k = 2 * n
+    while True:
+        top = newest_rows(df, k).cache()
+        rows = top.count()
+        distinct = top.select("id").distinct().count()
+        if distinct >= n or rows < k:
+            return newest_rows(once_per_id(top), n)
+        top.unpersist()
+        k *= 2
+
+
 def drift_baseline(features: DataFrame, as_of, sample=FALLBACK_SAMPLE) -> DataFrame:
     """The newest 100 rows with ``ts < as_of - 7 days``, or the fallback sample.
 
-    ``features`` is :func:`extract_features` output (one row per id).
+    ``features`` is :func:`parsed_features` (or :func:`extract_features`)
+    output; repeated copies of a document count once.
     """
     cutoff = shifted(as_of, days=-WINDOW_DAYS)
-    base = newest_rows(features.where(F.col("ts") < cutoff), BASELINE_ROWS).select(
-        "id", "ts", *FEATURES, F.lit(False).alias("fallback"))
-    base = base.cache()
+    base = newest_distinct(features.where(F.col("ts") < cutoff), BASELINE_ROWS).select(
+        "id", "ts", *FEATURES, F.lit(False).alias("fallback")).cache()
     if base.count() == 0:
         base.unpersist()
         return fallback_frame(features.sparkSession, sample)
@@ -153,10 +179,13 @@ def drift_report(stats: DataFrame) -> DataFrame:
 
 
 def drift_check(features: DataFrame, as_of, sample=FALLBACK_SAMPLE) -> DataFrame:
-    """The drift report at ``as_of``: one row per feature, job columns repeated."""
+    """The drift report at ``as_of``: one row per feature, job columns repeated.
+
+    ``features`` is :func:`parsed_features` output; copies count once.
+    """
     features = features.where(F.col("ts") <= instant(as_of))
     base = drift_baseline(features, as_of, sample)
-    current = features.where(F.col("ts") > shifted(as_of, days=-WINDOW_DAYS))
+    current = once_per_id(features.where(F.col("ts") > shifted(as_of, days=-WINDOW_DAYS)))
     ref = base.agg(*_sums(base, "ref"))
     cur = current.agg(*_sums(current, "cur"))
     # Both sides are single-row aggregates.
@@ -189,7 +218,7 @@ def drift_history(features: DataFrame, first_day, last_day, sample=FALLBACK_SAMP
     """The daily drift check for every midnight from ``first_day`` to ``last_day``.
 
     One row per day: ``as_of, current_rows, reference_rows, drifted, action,
-    status``.  ``features`` is :func:`extract_features` output.
+    status``.  ``features`` is :func:`parsed_features` output; copies count once.
 
     * Current window: each row counts for the as_of days in
       ``[ceil_day(ts), ceil_day(ts) + 6 days]``, so daily sums and a 7-day
@@ -202,7 +231,7 @@ def drift_history(features: DataFrame, first_day, last_day, sample=FALLBACK_SAMP
     """
     spark = features.sparkSession
     first, last = to_utc(first_day), to_utc(last_day)
-    rows = features.where(F.col("ts") <= instant(last)).select("id", "ts", *FEATURES)
+    rows = once_per_id(features.where(F.col("ts") <= instant(last)).select("id", "ts", *FEATURES))
     sum_cols = [c for f in FEATURES for c in (f"cur_sum_{f}", f"cur_n_{f}")] + ["cur_rows"]
 
     # Current-window sums for every as_of day.

@@ -18,7 +18,7 @@ def extract_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drift_baseline(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The newest hundred feature rows older than a week, or the fixed fallback sample."""
-    feats = dr.extract_features(Tables(spark, data_dir).feature_docs())
+    feats = dr.parsed_features(Tables(spark, data_dir).feature_docs())
     return dr.drift_baseline(feats, as_of)
 
 
@@ -30,7 +30,7 @@ def drift_check(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     ``events_path`` a retraining request is recorded when the action asks
     for one.
     """
-    feats = dr.extract_features(Tables(spark, data_dir).feature_docs())
+    feats = dr.parsed_features(Tables(spark, data_dir).feature_docs())
     report = dr.drift_check(feats, as_of)
     if report_path or events_path:
         report = report.cache()
@@ -48,7 +48,7 @@ def drift_check(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
 def drift_action_history(spark: SparkSession, data_dir: str, first_day="2026-09-02",
                          last_day=DEFAULT_AS_OF) -> DataFrame:
     """The daily drift check replayed over a date range."""
-    feats = dr.extract_features(Tables(spark, data_dir).feature_docs())
+    feats = dr.parsed_features(Tables(spark, data_dir).feature_docs())
     return dr.drift_history(feats, first_day, last_day)
 
 
