@@ -221,3 +221,18 @@ def approx_distinct_users(predictions: DataFrame, lg_config_k: int = 14) -> Data
             .agg(F.count(F.lit(1)).alias("requests"),
                  F.hll_sketch_estimate(F.hll_sketch_agg("user_ip", lg_config_k)).alias("users"),
                  F.hll_sketch_estimate(F.hll_sketch_agg("session_id", lg_config_k)).alias("sessions")))
+
+
+def location_daily_traffic(predictions: DataFrame) -> DataFrame:
+    """Requests per (UTC day, normalised place) and the place's share of the day.
+
+    The day totals are an aggregate joined back (one row per day), not a
+    window over the day's rows.
+    """
+    preds = once_per_id(predictions.select("id", "ts", "location"))
+    place = F.coalesce(F.lower(strip_ws("location")), F.lit(""))
+    per = preds.groupBy(utc_date("ts").alias("day"), place.alias("place")).agg(
+        F.count(F.lit(1)).alias("requests"))
+    days = per.groupBy("day").agg(F.sum("requests").alias("_total"))
+    return join_stats(per, days, "day", "inner").select(
+        "day", "place", "requests", (F.col("requests") / F.col("_total")).alias("day_share"))

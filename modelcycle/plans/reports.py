@@ -223,3 +223,17 @@ SELECT variant, place, count(diff) AS price_rows, avg(abs(diff)) AS mae, avg(dif
        count(*) FILTER (WHERE t = 'too_low') AS too_low
 FROM j GROUP BY variant, place
 """
+
+
+def location_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests per normalised location and UTC day, with the day's share, to watch hot keys."""
+    return rp.location_daily_traffic(Tables(spark, data_dir).predictions())
+
+
+LOCATION_DAILY_TRAFFIC_SQL = """
+WITH p AS (SELECT DISTINCT id, ts, location FROM prediction_logs),
+a AS (SELECT CAST(timezone('UTC', ts) AS DATE) AS day,
+             coalesce(lower(regexp_replace(location, '^\\s+|\\s+$', '', 'g')), '') AS place,
+             count(*) AS requests FROM p GROUP BY 1, 2)
+SELECT day, place, requests, requests / sum(requests) OVER (PARTITION BY day) AS day_share FROM a
+"""

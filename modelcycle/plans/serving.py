@@ -73,3 +73,22 @@ def promotion_decision_replay(spark: SparkSession, data_dir: str, first_hour="20
     """The hourly promotion decision replayed over a period (nothing applied between hours)."""
     t = Tables(spark, data_dir)
     return ex.decision_replay(t.predictions(), t.feedback(), first_hour, last_hour)
+
+
+def shadow_scores(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Every valid request scored by both the production and the candidate model.
+
+    One row per valid request: both predictions (2 places) and
+    ``difference = candidate - production``, to compare the models on the
+    same traffic before routing any of it to the candidate.
+    """
+    models = serving_models(spark, data_dir, as_of)
+    routed = sc.route(Tables(spark, data_dir).score_requests())
+    valid = routed.where(F.col("error_type").isNull())
+    both = None
+    for label, model in models.items():
+        scored = sc.score_routed(valid.withColumn("variant", F.lit(label)), {label: model}).select(
+            "request_id", F.col("prediction").alias(f"{label}_prediction"))
+        both = scored if both is None else both.join(scored, "request_id")
+    return both.withColumn(
+        "difference", F.col(f"{sc.CANDIDATE}_prediction") - F.col(f"{sc.PRODUCTION}_prediction"))

@@ -90,3 +90,11 @@ def test_history_equals_daily_checks(spark):
         assert h.current_rows == check[0].current_rows
         assert h.action == check[0].action
         assert h.drifted == sorted(r.feature for r in check if r.drifted)
+
+
+def test_baseline_counts_copies_once(spark):
+    week = AS_OF - dt.timedelta(days=7)
+    rows = [(i, week - dt.timedelta(minutes=i), 100.0, 1, 1, 10.0) for i in range(1, 151)]
+    copies = [r for r in rows[:120] for _ in range(3)]        # the newest rows appear four times
+    base = dr.drift_baseline(_features(spark, rows + copies), AS_OF).collect()
+    assert sorted(r.id for r in base) == list(range(1, 101))

@@ -78,3 +78,10 @@ def test_approx_distinct_users_within_tolerance(spark, sf001):
                 assert est == true
             else:
                 assert abs(est - true) <= 0.05 * true
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_location_daily_traffic(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_same(jobs.location_daily_traffic(spark, data_dir), data_dir, jobs.LOCATION_DAILY_TRAFFIC_SQL,
+                ["day", "place"])

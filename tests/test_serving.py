@@ -88,3 +88,13 @@ def test_scoring_laws(spark, sf001):
     assert got[3] == got[4]                   # an unknown location scores as the baseline
     assert got[5] is None
     assert got[1] == round(got[1], 2)
+
+
+def test_shadow_scores_agree_with_routed_scoring(spark, sf001):
+    shadow = {r.request_id: r for r in jobs.shadow_scores(spark, sf001).collect()}
+    routed = jobs.batch_score_requests(spark, sf001).where("error_type IS NULL").collect()
+    assert len(shadow) == len(routed)
+    for r in routed:
+        s = shadow[r.request_id]
+        assert r.prediction == (s.candidate_prediction if r.variant == "candidate" else s.production_prediction)
+        assert s.difference == pytest.approx(s.candidate_prediction - s.production_prediction)
