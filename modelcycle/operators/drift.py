@@ -186,11 +186,16 @@ def drift_check(features: DataFrame, as_of, sample=FALLBACK_SAMPLE) -> DataFrame
     features = features.where(F.col("ts") <= instant(as_of))
     base = drift_baseline(features, as_of, sample)
     current = once_per_id(features.where(F.col("ts") > shifted(as_of, days=-WINDOW_DAYS)))
-    ref = base.agg(*_sums(base, "ref"))
-    cur = current.agg(*_sums(current, "cur"))
-    # Both sides are single-row aggregates.
-    stats = ref.join(cur, how="inner")
-    return drift_report(stats)
+    tagged = (base.select(F.lit("ref").alias("_side"), *FEATURES)
+              .unionByName(current.select(F.lit("cur").alias("_side"), *FEATURES)))
+    aggs = []
+    for side in ("ref", "cur"):
+        mine = F.col("_side") == side
+        aggs.append(F.count_if(mine).alias(f"{side}_rows"))
+        for f in FEATURES:
+            aggs += [F.sum(F.when(mine, F.col(f).cast("double"))).alias(f"{side}_sum_{f}"),
+                     F.count(F.when(mine, F.col(f))).alias(f"{side}_n_{f}")]
+    return drift_report(tagged.agg(*aggs))
 
 
 def _calendar(spark: SparkSession, first: _dt.datetime, last: _dt.datetime) -> DataFrame:

@@ -63,9 +63,11 @@ def fit_encoder(clean: DataFrame, vocab: list[str] | None = None) -> PipelineMod
         "FROM __THIS__"))
     indexer = StringIndexerModel.from_labels(vocab, inputCol=LOCATION_KEY, outputCol="_location_index",
                                              handleInvalid="keep")
-    sample = indexer.transform(key.transform(clean.limit(1)))
+    # The indexer's output carries its label count as metadata, so the
+    # encoder takes its size from there without reading the rows.
+    indexed = indexer.transform(key.transform(clean))
     onehot = OneHotEncoder(inputCols=["_location_index"], outputCols=["_location_vec"],
-                           dropLast=True).fit(sample)
+                           dropLast=True).fit(indexed)
     assembler = VectorAssembler(inputCols=list(NUMERIC_FEATURES) + ["_location_vec"],
                                 outputCol="features", handleInvalid="keep")
     return PipelineModel(stages=[key, indexer, onehot, assembler])

@@ -24,7 +24,7 @@ def landed_predictions(predictions: DataFrame) -> DataFrame:
 def recent_records(lines: DataFrame, kind: str = "predictions", n: int = 100) -> DataFrame:
     """The last ``n`` valid mirror records by (ts, file, line_no), oldest first."""
     if n <= 0:
-        return valid_records(lines, kind).limit(0)
+        return valid_records(lines, kind).where(F.lit(False))
     recs = valid_records(lines, kind)
     top = recs.orderBy(F.col("ts").desc(), F.col("file").desc(), F.col("line_no").desc()).limit(n)
     return top.orderBy("ts", "file", "line_no")
@@ -66,11 +66,11 @@ def backfill_from_mirror(predictions: DataFrame, lines: DataFrame) -> DataFrame:
     cond = (failed["ts"].eqNullSafe(keys["_ts"]) & failed["session_id"].eqNullSafe(keys["_sid"])
             & failed["variant"].eqNullSafe(keys["_v"]))
     missing = failed.join(keys, cond, "left_anti")
-    top = log.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_max"))
+    # The highest logged id is one number, read once.
+    top = predictions.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first().m
     order = ["ts", "session_id", "variant", "location", "sqft", "bhk", "bath", "prediction",
              "prediction_time_ms", "user_ip", "db_error", "prediction_id"]
-    # The maximum id is one number; it joins as a one-row table.
-    new = numbered(missing.join(F.broadcast(top), how="inner"), order, F.col("_max")).drop("_max")
+    new = numbered(missing, order, int(top))
     return (log.withColumn("backfilled", F.lit(False))
             .unionByName(new.select(*LOG_COLUMNS, F.lit(True).alias("backfilled"))))
 

@@ -69,7 +69,7 @@ def apply_decision(spark: SparkSession, keys: DataFrame, decision: str | None, a
     events = events if events is not None else empty_events(spark)
     ts = F.lit(to_utc(as_of))
     done = events.where(F.col("as_of") == ts)
-    if done.limit(1).count():
+    if not done.isEmpty():
         return done
     event = decide_event(spark, decision, current_state(keys, events.where(F.col("as_of") != ts)), as_of)
     if events_path:
