@@ -283,18 +283,16 @@ def decision_replay(predictions: DataFrame, feedback: DataFrame, first, last, st
 
     first_seen = preds.groupBy("variant").agg(F.min("ts").alias("first_ts"))
 
-    def side(df, prefix, cols, label):
-        return df.select(F.col("variant").alias(f"{prefix}_v"), F.col("h").alias(f"{prefix}_h"),
-                         *[F.col(c).alias(f"{prefix}_{c}") for c in cols]), label
-
+    # Attach each role's figures for the same hour (tables of one row per variant and hour).
     out = labels
     for df, prefix, cols, label in ((traffic, "pt", ["requests"], "production"),
                                     (traffic, "ct", ["requests"], "candidate"),
                                     (metrics, "pm", ["has_result", "rating", "mae"], "production"),
                                     (metrics, "cm", ["has_result", "rating", "mae"], "candidate")):
-        s, _ = side(df, prefix, cols, label)
-        out = out.join(s, (F.col(label) == F.col(f"{prefix}_v")) & (F.col("h") == F.col(f"{prefix}_h")),
-                       "left").drop(f"{prefix}_v", f"{prefix}_h")
+        part = df.select(F.col("variant").alias(f"{prefix}_v"), F.col("h").alias(f"{prefix}_h"),
+                         *[F.col(c).alias(f"{prefix}_{c}") for c in cols])
+        cond = (F.col(label) == F.col(f"{prefix}_v")) & (F.col("h") == F.col(f"{prefix}_h"))
+        out = out.join(part, cond, "left").drop(f"{prefix}_v", f"{prefix}_h")
     out = out.join(first_seen.select(F.col("variant").alias("_cv"), "first_ts"),
                    F.col("candidate") == F.col("_cv"), "left").drop("_cv")
     age = F.floor(seconds_between(F.col("h"), F.col("first_ts")) / 86400).cast("int")

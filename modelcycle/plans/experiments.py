@@ -57,7 +57,7 @@ def record_decision(decision: DataFrame, as_of, path: str) -> None:
     append_new(keyed, path, ["candidate", "as_of"])
 
 
-# Reference SQL (DuckDB, over the tables as views) for the jobs above at the
+# Check SQL (DuckDB, over the tables as views) for the jobs above at the
 # default as_of.  Tests compare each job with its statement.
 AS_OF_SQL = "TIMESTAMPTZ '2026-12-01 00:00:00+00'"
 

@@ -1,4 +1,4 @@
-"""Drift jobs: reference SQL, documented example and literal boundary cases."""
+"""Drift jobs: check SQL, documented example and literal boundary cases."""
 
 from __future__ import annotations
 
@@ -21,7 +21,7 @@ AS_OF = dt.datetime(2026, 12, 1, tzinfo=dt.timezone.utc)
     (jobs.drift_action_history, jobs.DRIFT_ACTION_HISTORY_SQL, ["as_of"]),
 ])
 @pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
-def test_matches_reference_sql(spark, request, folder, job, sql, key):
+def test_matches_check_sql(spark, request, folder, job, sql, key):
     data_dir = request.getfixturevalue(folder)
     assert_same(job(spark, data_dir), data_dir, sql, key)
 

@@ -1,4 +1,4 @@
-"""A/B experiment jobs against their reference SQL, plus rule boundaries."""
+"""A/B experiment jobs against their check SQL, plus rule boundaries."""
 
 from __future__ import annotations
 
@@ -21,7 +21,7 @@ from .oracle import assert_same
     (jobs.ab_promotion_decision, jobs.AB_PROMOTION_DECISION_SQL, None),
 ])
 @pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
-def test_matches_reference_sql(spark, request, folder, job, sql, key):
+def test_matches_check_sql(spark, request, folder, job, sql, key):
     data_dir = request.getfixturevalue(folder)
     assert_same(job(spark, data_dir), data_dir, sql, key)
 

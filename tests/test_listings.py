@@ -1,4 +1,4 @@
-"""Listing parsing and cleaning: reference SQL and literal boundary cases."""
+"""Listing parsing and cleaning: check SQL and literal boundary cases."""
 
 from __future__ import annotations
 
@@ -23,7 +23,7 @@ from .oracle import assert_same
     (jobs.model_versions, jobs.MODEL_VERSIONS_SQL),
 ])
 @pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
-def test_matches_reference_sql(spark, request, folder, job, sql):
+def test_matches_check_sql(spark, request, folder, job, sql):
     data_dir = request.getfixturevalue(folder)
     assert_same(job(spark, data_dir), data_dir, sql)
 

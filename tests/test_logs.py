@@ -1,4 +1,4 @@
-"""Serving-log jobs: reference SQL, idempotent writes and attribution cases."""
+"""Serving-log jobs: check SQL, idempotent writes and attribution cases."""
 
 from __future__ import annotations
 
@@ -23,7 +23,7 @@ from .oracle import assert_same
     (jobs.ingest_feedback, jobs.INGEST_FEEDBACK_SQL, ["id"]),
 ])
 @pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
-def test_matches_reference_sql(spark, request, folder, job, sql, key):
+def test_matches_check_sql(spark, request, folder, job, sql, key):
     data_dir = request.getfixturevalue(folder)
     assert_same(job(spark, data_dir), data_dir, sql, key)
 
@@ -115,7 +115,7 @@ def test_reconcile_problems(spark):
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
-def test_reconcile_matches_reference_sql(spark, request, folder):
+def test_reconcile_matches_check_sql(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     assert_same(jobs.feature_log_reconcile(spark, data_dir), data_dir, jobs.FEATURE_LOG_RECONCILE_SQL,
                 ["prediction_id", "feature_id", "problem"])

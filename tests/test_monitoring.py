@@ -1,4 +1,4 @@
-"""Monitoring jobs: reference SQL and histogram boundary cases."""
+"""Monitoring jobs: check SQL and histogram boundary cases."""
 
 from __future__ import annotations
 
@@ -24,7 +24,7 @@ from .oracle import assert_same
     (jobs.event_counters, jobs.EVENT_COUNTERS_SQL, ["counter", "variant", "label"]),
 ])
 @pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
-def test_matches_reference_sql(spark, request, folder, job, sql, key):
+def test_matches_check_sql(spark, request, folder, job, sql, key):
     data_dir = request.getfixturevalue(folder)
     assert_same(job(spark, data_dir), data_dir, sql, key)
 

@@ -1,4 +1,4 @@
-"""Serving reports against their reference SQL and documented examples."""
+"""Serving reports against their check SQL and documented examples."""
 
 from __future__ import annotations
 
@@ -22,7 +22,7 @@ from .oracle import assert_same, duck_frame
     (jobs.location_error_report, jobs.LOCATION_ERROR_REPORT_SQL, ["variant", "place"]),
 ])
 @pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
-def test_matches_reference_sql(spark, request, folder, job, sql, key):
+def test_matches_check_sql(spark, request, folder, job, sql, key):
     data_dir = request.getfixturevalue(folder)
     assert_same(job(spark, data_dir), data_dir, sql, key)
 

@@ -1,4 +1,4 @@
-"""Training jobs: reference SQL, least-squares solutions in NumPy, and laws of the search."""
+"""Training jobs: check SQL, least-squares solutions in NumPy, and laws of the search."""
 
 from __future__ import annotations
 
@@ -19,7 +19,7 @@ from .oracle import assert_same
     (jobs.dataset_profile, jobs.DATASET_PROFILE_SQL, ["position"]),
 ])
 @pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
-def test_matches_reference_sql(spark, request, folder, job, sql, key):
+def test_matches_check_sql(spark, request, folder, job, sql, key):
     data_dir = request.getfixturevalue(folder)
     assert_same(job(spark, data_dir), data_dir, sql, key)
 
