@@ -156,3 +156,26 @@ def test_fingerprint_properties(spark):
     a = spark.createDataFrame([(1, None)], "x int, y int")
     b = spark.createDataFrame([(None, 1)], "x int, y int")
     assert profiling.fingerprint(a).first().fingerprint != profiling.fingerprint(b).first().fingerprint
+
+
+def test_linear_row_equals_least_squares_on_test_split(spark, sf001):
+    p, x, y = _train_xy(spark, sf001)
+    sol = np.linalg.lstsq(np.hstack([np.ones((len(x), 1)), x]), y, rcond=None)[0]
+    rows = p.test().select("features", "price").collect()
+    xt = np.array([r.features.toArray() for r in rows])
+    yt = np.array([r.price for r in rows])
+    err = yt - (sol[0] + xt @ sol[1:])
+    mse = float(np.mean(err ** 2))
+    linear = next(r for r in jobs.train_best_model(spark, sf001).collect() if r.family == "linear")
+    assert linear.test_mse == pytest.approx(mse, rel=1e-6)
+    assert linear.test_mae == pytest.approx(float(np.mean(np.abs(err))), rel=1e-6)
+    assert linear.test_r2 == pytest.approx(1 - mse / float(np.var(yt)), rel=1e-6)
+
+
+def test_trees_and_candidate_beat_the_mean_on_held_out_rows(spark, sf001):
+    forests = jobs.fit_random_forest(spark, sf001, trees=(50,), depths=(5,)).collect()
+    assert forests[0].test_r2 > 0 and forests[0].trees == 50
+    trees = {r.max_depth: r for r in jobs.fit_decision_tree(spark, sf001).collect()}
+    assert set(trees) == {5, 10, 15} and all(trees[d].depth <= d for d in trees)
+    cand = jobs.train_rotating_candidate(spark, sf001).first()
+    assert cand.test_r2 > 0 and cand.train_r2 >= cand.test_r2
