@@ -15,4 +15,4 @@ Sub-packages:
 * ``streaming`` -- Structured Streaming versions of the serving jobs.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

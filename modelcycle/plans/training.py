@@ -358,6 +358,9 @@ def search(spark: SparkSession, data_dir: str, save: bool = True, reuse: bool =
                 "dataset_version": p.dataset_version, "fingerprint": p.fingerprint,
                 "training_date": _dt.datetime.now(_dt.timezone.utc).isoformat()}
         save_model(pipeline, path, p.feature_names(), meta)
+        # Validation report of the saved model on the held-out split, next to it.
+        held_out = regression_metrics(models[best_row["family"]].transform(p.test()))
+        held_out.coalesce(1).write.mode("overwrite").json(os.path.join(path, "validation", "test_split"))
         (spark.createDataFrame([(json.dumps(rows),)], "value string").coalesce(1)
          .write.mode("overwrite").text(os.path.join(board_path, "leaderboard.json")))
         from ..sources.csvio import write_csv
@@ -497,10 +500,24 @@ def candidate(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, save: boo
                 "training_date": to_utc(as_of).isoformat(), "data_rows": p.rows,
                 "dataset_version": p.dataset_version, "candidate_version": cand_version}
         save_model(pipeline, path, p.feature_names(), meta)
+        record_candidate_run(spark, data_dir, p, pipeline, row)
     _CANDIDATES[memo] = (pipeline, row)
     return pipeline, row
 
 
+def record_candidate_run(spark: SparkSession, data_dir: str, p: Prepared, pipeline: PipelineModel,
+                         row: tuple) -> None:
+    """Append the candidate's run (parameters, scores, dataset) once per input and week."""
+    week, model_type, r2_train, r2_test, rows, version, cand_version = row
+    params = tr.default_params(pipeline.stages[-1])
+    run = spark.createDataFrame(
+        [(int(week), model_type, params, {"train_r2": float(r2_train), "test_r2": float(r2_test)},
+          int(rows), version, int(cand_version), p.fingerprint)],
+        "week int, model_type string, params map<string,string>, metrics map<string,double>, "
+        "dataset_rows bigint, dataset_version int, candidate_version int, fingerprint string")
+    append_new(run, os.path.join(registry_root(spark, data_dir), "candidate_runs"), ["fingerprint", "week"])
+
+
 def train_rotating_candidate(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """This week's candidate family trained, scored and saved as the next candidate version."""
     _, row = candidate(spark, data_dir, as_of)

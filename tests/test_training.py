@@ -179,3 +179,20 @@ def test_trees_and_candidate_beat_the_mean_on_held_out_rows(spark, sf001):
     assert set(trees) == {5, 10, 15} and all(trees[d].depth <= d for d in trees)
     cand = jobs.train_rotating_candidate(spark, sf001).first()
     assert cand.test_r2 > 0 and cand.train_r2 >= cand.test_r2
+
+
+def test_saved_artifacts(spark, sf001):
+    import os
+    res = jobs.search(spark, sf001)
+    assert os.path.isdir(os.path.join(res.model_path, "model"))
+    report = spark.read.json(os.path.join(res.model_path, "validation", "test_split")).first()
+    best = next(r for r in res.leaderboard if r["is_best"])
+    assert report.mse == pytest.approx(best["test_mse"])
+    manifest = spark.read.text(os.path.join(res.model_path, "columns.json")).first().value
+    assert '"data_columns"' in manifest and '"total_sqft"' in manifest
+    jobs._CANDIDATES.clear()
+    jobs.train_rotating_candidate(spark, sf001)
+    jobs._CANDIDATES.clear()
+    jobs.train_rotating_candidate(spark, sf001)
+    runs = spark.read.parquet(os.path.join(jobs.registry_root(spark, sf001), "candidate_runs"))
+    assert runs.where("week = 49").count() == 1
