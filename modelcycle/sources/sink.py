@@ -26,12 +26,21 @@ def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | N
 def append_new(df: DataFrame, path: str, key_cols, partition_by=None) -> None:
     """Append the rows of ``df`` whose key is not yet in the table at ``path``.
 
-    ``df`` must have at most one row per key.  Reading the target and
+    ``df`` must have at most one row per key, and a key must always fall in
+    the same partition (true when the partition is derived from the row, as
+    a date from its timestamp).  Only the partitions ``df`` writes are read
+    back for the check: their values are a short list (days, say) and
+    filter the target by partition pruning.  Reading the target and
     appending to it in one job is safe: new files are committed only when
     the write job succeeds, so a failed attempt leaves nothing behind and a
     rerun adds exactly what is missing.
     """
+    from pyspark.sql import functions as F
     existing = read_if_exists(df.sparkSession, path)
+    if existing is not None and partition_by:
+        part = partition_by[0]
+        values = [r[0] for r in df.select(part).distinct().collect()]
+        existing = existing.where(F.col(part).isin(values))
     new = df if existing is None else df.join(existing.select(*key_cols), list(key_cols), "left_anti")
     writer = new.write.mode("append")
     if partition_by:
