@@ -14,6 +14,7 @@ from pyspark.sql.window import Window
 from ..functions.numeric import round_half_away
 from ..functions.text import strip_ws
 from ..functions.timecol import utc_date
+from ..session import materialize
 from ..sources.tables import once_per_id
 from .joins import join_stats
 from .logjoin import all_labels, in_window, join_feedback, label_frame, not_after
@@ -29,8 +30,8 @@ def _listed(predictions: DataFrame, variants) -> DataFrame:
 
 def latency_stats(predictions: DataFrame, as_of, hours: float = 24) -> DataFrame:
     """Unrounded latency figures per variant with rows in the window."""
-    recent = once_per_id(predictions.where(in_window("ts", as_of, hours=hours))
-                         .select("id", "variant", LATENCY))
+    recent = materialize(once_per_id(predictions.where(in_window("ts", as_of, hours=hours))
+                                     .select("id", "variant", LATENCY)))
     stats = recent.groupBy("variant").agg(
         F.count(F.lit(1)).alias("requests"), F.avg(LATENCY).alias("avg_ms"),
         F.min(LATENCY).alias("min_ms"), F.max(LATENCY).alias("max_ms"))
@@ -127,8 +128,8 @@ def traffic_and_feedback_share(predictions: DataFrame, feedback: DataFrame, as_o
 
 def daily_variant_report(predictions: DataFrame, feedback: DataFrame) -> DataFrame:
     """Requests, latency, feedback volume and mean rating per (UTC day, variant)."""
-    preds = once_per_id(predictions.select("id", "ts", "variant", LATENCY)).withColumn(
-        "day", utc_date("ts"))
+    preds = materialize(once_per_id(predictions.select("id", "ts", "variant", LATENCY))
+                        .withColumn("day", utc_date("ts")))
     daily = preds.groupBy("day", "variant").agg(
         F.count(F.lit(1)).alias("requests"), F.avg(LATENCY).alias("avg_ms"))
     daily = daily.join(quantile_columns(preds, ["day", "variant"], LATENCY, (0.95,), ("p95_ms",)),

@@ -56,3 +56,15 @@ def to_utc(value) -> _dt.datetime:
     if ts.tzinfo is None:
         ts = ts.replace(tzinfo=_dt.timezone.utc)
     return ts.astimezone(_dt.timezone.utc)
+
+
+def materialize(df):
+    """Write ``df`` once as a reliable checkpoint in the shared folder and read it back.
+
+    Used when a de-duplicated projection feeds several branches of a plan:
+    every branch reads the compact copy instead of re-scanning and
+    re-shuffling the log, and the lineage is cut, so a lost executor costs a
+    re-read, not a recomputation.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
