@@ -22,7 +22,7 @@ from pyspark.sql.window import Window
 
 from ..functions.text import FLOAT_TEXT, strip_ws
 from ..functions.timecol import ceil_to, floor_to, instant, shifted
-from ..session import to_utc
+from ..session import materialize, to_utc
 from ..sources.tables import once_per_id
 
 FEATURES = ("total_sqft", "bhk", "bath", "prediction")
@@ -236,7 +236,9 @@ def drift_history(features: DataFrame, first_day, last_day, sample=FALLBACK_SAMP
     """
     spark = features.sparkSession
     first, last = to_utc(first_day), to_utc(last_day)
-    rows = once_per_id(features.where(F.col("ts") <= instant(last)).select("id", "ts", *FEATURES))
+    # Parsed once and written once: both the window sums and the day lists read this copy.
+    rows = materialize(once_per_id(features.where(F.col("ts") <= instant(last))
+                                   .select("id", "ts", *FEATURES)))
     sum_cols = [c for f in FEATURES for c in (f"cur_sum_{f}", f"cur_n_{f}")] + ["cur_rows"]
 
     # Current-window sums for every as_of day.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..functions.timecol import ceil_to, instant, seconds_between
+from ..session import materialize
 from ..sources.tables import once_per_id
 from .logjoin import (all_labels, feedback_score, in_window, join_feedback,
                       label_frame, not_after)
@@ -233,7 +234,9 @@ def decision_replay(predictions: DataFrame, feedback: DataFrame, first, last, st
     """
     step = step_hours * 3600
     t0, t1 = instant(first), instant(last)
-    preds = once_per_id(predictions.where(F.col("ts") <= t1).select("id", "ts", "variant", "prediction"))
+    # Traffic, feedback pairs and first-seen times all read this one de-duplicated copy.
+    preds = materialize(once_per_id(predictions.where(F.col("ts") <= t1)
+                                    .select("id", "ts", "variant", "prediction")))
 
     def hour_of(c):
         return ceil_to(c, step)
