@@ -13,7 +13,7 @@ from ..sources.tables import once_per_id
 
 LOG_COLUMNS = ("id", "ts", "variant", "location", "sqft", "bhk", "bath", "prediction",
                "prediction_time_ms", "session_id", "user_ip")
-DAY = 86_400
+HOUR = 3_600
 
 
 def landed_predictions(predictions: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def recent_records(lines: DataFrame, kind: str = "predictions", n: int = 100) ->
     return top.orderBy("ts", "file", "line_no")
 
 
-def numbered(df: DataFrame, order: list[str], start: Column | int, bucket_seconds: int = DAY) -> DataFrame:
+def numbered(df: DataFrame, order: list[str], start: Column | int, bucket_seconds: int = HOUR) -> DataFrame:
     """Add ``id``: consecutive numbers from ``start + 1`` in ``order`` (first column a timestamp).
 
     Rows are numbered within epoch-aligned time buckets (a window partitioned
