@@ -69,10 +69,11 @@ def apply_promotion(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
 
 
 def promotion_decision_replay(spark: SparkSession, data_dir: str, first_hour="2026-09-02 00:00:00",
-                              last_hour=DEFAULT_AS_OF) -> DataFrame:
+                              last_hour=DEFAULT_AS_OF, price_in_rating: bool = True) -> DataFrame:
     """The hourly promotion decision replayed over a period (nothing applied between hours)."""
     t = Tables(spark, data_dir)
-    return ex.decision_replay(t.predictions(), t.feedback(), first_hour, last_hour)
+    return ex.decision_replay(t.predictions(), t.feedback(), first_hour, last_hour,
+                              price_in_rating=price_in_rating)
 
 
 def shadow_scores(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
