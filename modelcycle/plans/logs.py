@@ -219,3 +219,11 @@ UNION ALL SELECT prediction_id, feature_id, 'multiple' FROM j WHERE pid IS NOT N
 
 
 FEATURE_LOG_RECONCILE_SQL = _reconcile_sql()
+
+
+FEEDBACK_COUNTS_SQL = f"""
+WITH i AS ({INGEST_FEEDBACK_SQL}), p AS (SELECT DISTINCT id, variant FROM prediction_logs)
+SELECT p.variant, i.feedback_type AS label, count(*) AS value
+FROM i JOIN p ON p.id = i.prediction_id WHERE i.reject_reason IS NULL
+GROUP BY p.variant, i.feedback_type
+"""

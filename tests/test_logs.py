@@ -119,3 +119,10 @@ def test_reconcile_matches_check_sql(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     assert_same(jobs.feature_log_reconcile(spark, data_dir), data_dir, jobs.FEATURE_LOG_RECONCILE_SQL,
                 ["prediction_id", "feature_id", "problem"])
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_feedback_counts_match_check_sql(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_same(jobs.feedback_counts(spark, data_dir), data_dir, jobs.FEEDBACK_COUNTS_SQL,
+                ["variant", "label"])
