@@ -82,3 +82,13 @@ def request_retraining(spark: SparkSession, path: str, as_of, reason: str, detai
     row = spark.createDataFrame(
         [(to_utc(as_of), reason, detail, _dt.datetime.now(_dt.timezone.utc))], RETRAIN_SCHEMA)
     append_new(row, path, ["as_of", "reason"])
+
+
+def state_rows(state: DataFrame) -> DataFrame:
+    """``role, version, label, serving`` for a registry state (``role, version``)."""
+    top = state.groupBy("role").agg(F.max("version").alias("_top"))
+    return state.join(top, "role").select(
+        "role", "version",
+        F.concat(F.lit("models/price_check_"), F.col("role"), F.col("version").cast("string"),
+                 F.lit("/")).alias("label"),
+        (F.col("version") == F.col("_top")).alias("serving"))

@@ -93,3 +93,18 @@ def shadow_scores(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> Da
         both = scored if both is None else both.join(scored, "request_id")
     return both.withColumn(
         "difference", F.col(f"{sc.CANDIDATE}_prediction") - F.col(f"{sc.PRODUCTION}_prediction"))
+
+
+def registry_state(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Active model versions per role once the decision at ``as_of`` is applied to the key listing.
+
+    One row per active (role, version), with its label and whether it is the
+    role's serving (highest) version.  Computed from the tables alone, so
+    the same inputs give the same state.
+    """
+    t = Tables(spark, data_dir)
+    keys = t.object_keys()
+    row = ex.promotion_decision(t.predictions(), t.feedback(), as_of).first()
+    event = rg.decide_event(spark, row.decision if row else None, rg.current_state(keys, rg.empty_events(spark)),
+                            as_of)
+    return rg.state_rows(rg.current_state(keys, event))

@@ -98,3 +98,15 @@ def test_shadow_scores_agree_with_routed_scoring(spark, sf001):
         s = shadow[r.request_id]
         assert r.prediction == (s.candidate_prediction if r.variant == "candidate" else s.production_prediction)
         assert s.difference == pytest.approx(s.candidate_prediction - s.production_prediction)
+
+
+def test_registry_state_rows(spark, sf001):
+    state = jobs.registry_state(spark, sf001).collect()
+    by_role = {}
+    for r in state:
+        by_role.setdefault(r.role, []).append(r)
+    # The key listing holds production folders 1-4 and candidates 1-4 and 6; the default decision skips.
+    assert sorted(r.version for r in by_role["BO"]) == [1, 2, 3, 4]
+    assert sorted(r.version for r in by_role["CO"]) == [1, 2, 3, 4, 6]
+    assert [r.label for r in by_role["BO"] if r.serving] == ["models/price_check_BO4/"]
+    assert [r.version for r in by_role["CO"] if r.serving] == [6]
