@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelcycle.llm import leaks, packing, secrets, simhash, toxicity
+from modelcycle.llm import leaks, packing, secret_scan, simhash, toxicity
 from modelcycle.llm.corpus import DOCUMENT_COLUMNS, read
 from modelcycle.llm.tokens import tokenizer_spec
 from modelcycle.session import run_dir
@@ -40,8 +40,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with asterisks in place of secrets."""
-    found = secrets.find_secrets(docs, run_dir(spark, "secrets"), columns=DOCUMENT_COLUMNS)
-    return found.withColumn("text", secrets.mask(F.col("text"), F.col("secrets"))).select(DOCUMENT_COLUMNS)
+    found = secret_scan.find_secrets(docs, run_dir(spark, "secrets"), columns=DOCUMENT_COLUMNS)
+    return found.withColumn("text", secret_scan.mask(F.col("text"), F.col("secrets"))).select(DOCUMENT_COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
