@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from modelcycle.llm.corpus import read, sample_of
 
 #: Labelled documents that a model is fitted on, if there are more.
-SAMPLE = 10_000
+SAMPLE = 5_000
 #: Words need so many of these documents to get a weight.
 LEAST_DOCUMENTS = 5
 #: Bytes of the beginnings of words.
@@ -48,16 +49,17 @@ class Severity:
         return float((1 / (1 + np.exp(np.clip(self.thresholds - score, -50, 50)))).sum())
 
 
-def fit(texts: list[set[bytes]], grades: np.ndarray) -> Severity:
-    """The model for documents, given as sets of words, with grades from 0 upwards."""
+def fit(texts: list[bytes], grades: np.ndarray) -> Severity:
+    """The model for documents with grades from 0 upwards, each given as its distinct words joined by spaces."""
     top = int(grades.max(initial=0))
     if not top:
         return Severity({}, np.full(1, 50.0))
-    documents = Counter(w for text in texts for w in text)
+    documents = Counter(chain.from_iterable(text.split() for text in texts))
     place = {w: i for i, w in enumerate(sorted(w for w, n in documents.items() if n >= LEAST_DOCUMENTS))}
-    rows = [[place[w] for w in text if w in place] for text in texts]
+    del documents
+    rows = [np.array([place[w] for w in text.split() if w in place], np.int64) for text in texts]
     owner = np.repeat(np.arange(len(rows)), [len(x) for x in rows])
-    columns = np.array([i for x in rows for i in x], np.int64)
+    columns = np.concatenate(rows)
     n = len(place)
     # Words that are as common in clean documents learn slowly: each counts by the ratio of its shares in the two.
     toxic = grades > 0
@@ -103,7 +105,7 @@ def fit_severity(docs: DataFrame, labels: DataFrame, *, grade_col: str, id_col:
 
     # The broadcast side has about ``sample`` rows of two numbers.
     found = rows.join(F.broadcast(sample_of(graded, "doc_id", sample)), "doc_id").select("text", "grade").mapInArrow(of, "words binary, grade int").collect()
-    return fit([set(bytes(x).split()) for x, _ in found], np.array([grade for _, grade in found], np.int64))
+    return fit([bytes(x) for x, _ in found], np.array([grade for _, grade in found], np.int64))
 
 
 def severity(docs: DataFrame, model: Severity, *, text_col: str = "text") -> DataFrame:
