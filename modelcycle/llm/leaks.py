@@ -75,7 +75,9 @@ class Passages:
         place = np.concatenate([np.arange(len(x)) for x in found])
         codes = np.concatenate(found)
         order = np.argsort(codes, kind="stable")
-        self.codes, self.owner, self.place = codes[order], owner[order], place[order]
+        self.owner, self.place = owner[order], place[order]
+        self.codes, first = np.unique(codes[order], return_index=True)
+        self.first = np.append(first, len(codes))
         self.table = np.zeros(1 << _TABLE_BITS, bool)
         self.table[_cell(codes)] = True
         self.reach = int((sizes + 2 * self.budgets).max()) + 2
@@ -84,29 +86,44 @@ class Passages:
         """Items and bands of diagonals that share enough q-grams with ``text``."""
         codes = grams(text)
         at = np.flatnonzero(self.table[_cell(codes)])
-        codes = codes[at]
-        first, last = np.searchsorted(self.codes, codes), np.searchsorted(self.codes, codes, "right")
-        times = last - first
-        hits = np.repeat(first - np.append(0, np.cumsum(times)[:-1]), times) + np.arange(times.sum())
-        owner = self.owner[hits]
-        diagonal = np.repeat(at, times) - self.place[hits] + self.reach  # not below zero
-        band = diagonal // (self.budgets[owner] + 1)
-        keys, counts = np.unique(np.concatenate([owner << 40 | band, owner << 40 | band - 1 + (band == 0)]), return_counts=True)
-        enough = counts >= self.needed[keys >> 40]
-        return [(int(k >> 40), int(k & (1 << 40) - 1)) for k in keys[enough]]
+        code = np.minimum(np.searchsorted(self.codes, codes[at]), len(self.codes) - 1)
+        same = self.codes[code] == codes[at]
+        at, code = at[same], code[same]
+        times = self.first[code + 1] - self.first[code]
+        hits = np.repeat(self.first[code] - np.append(0, np.cumsum(times)[:-1])[:len(times)], times) + np.arange(times.sum())
+        at = np.repeat(at, times)
+        # Most items have too few q-grams in all of the text.
+        often = np.bincount(self.owner[hits], minlength=len(self.items)) >= self.needed
+        at, hits = at[often[self.owner[hits]]], hits[often[self.owner[hits]]]
+        if not len(hits):
+            return []
+        owner, place = self.owner[hits], self.place[hits]
+        band = (at - place + self.reach) // (self.budgets[owner] + 1)  # not below zero
+        # An item's q-gram counts once in a band, however often the text repeats it.
+        band, owner, place = (np.concatenate(x) for x in ([band, np.maximum(band - 1, 0)], [owner, owner], [place, place]))
+        order = np.lexsort((place, band, owner))
+        band, owner, place = band[order], owner[order], place[order]
+        new = np.append(True, (np.diff(band) != 0) | (np.diff(owner) != 0))
+        starts = np.flatnonzero(new)
+        counts = np.add.reduceat((new | np.append(True, np.diff(place) != 0)).astype(int), starts)
+        enough = starts[counts >= self.needed[owner[starts]]]
+        return list(zip(owner[enough].tolist(), band[enough].tolist(), strict=True))
 
     def find(self, text: bytes) -> list[tuple[int, int, int, int]]:
         """The places of items in ``text``: the item's id, start, end (in bytes) and edits; an item's places don't overlap."""
         found = []
         for first in range(0, max(1, len(text)), PIECE):
             piece = text[first:first + PIECE + self.reach]
-            data = None
+            data = exact = None
             for owner, band in self._bands(piece):
+                if exact == (owner, band - 1):  # the next band can only find the same place again
+                    continue
                 data = np.frombuffer(piece, np.uint8).astype(np.int64) if data is None else data
                 width = int(self.budgets[owner]) + 1
                 low = band * width - self.reach
                 hit = align(self.items[owner], data, low, low + 2 * width, width - 1)
                 if hit:
+                    exact = (owner, band) if hit[2] == 0 else None
                     found.append((self.ids[owner], hit[2], first + hit[0], first + hit[1]))
         best: list[tuple[int, int, int, int]] = []
         last = None
@@ -124,8 +141,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, *, rate: float = 0.1, i
     """Every benchmark item that stands in a document with edits to at most ``rate`` of its bytes.
 
     Returns ``doc_id``, ``item_id``, ``start``, ``end`` (bytes of the lower-cased text in UTF-8, end exclusive)
-    and ``edits``, one row for each place.  Upper and lower case count as the same.  Items need as many characters as a q-gram has; shorter
-    and missing ones are in no document.  Short items have a smaller budget, as far as one shared q-gram
+    and ``edits``, one row for each place.  Upper and lower case count as the same.  Items need as many bytes as a
+    q-gram has; shorter and missing ones are in no document.  Short items have a smaller budget, as far as one shared q-gram
     still proves them.  A benchmark of any size is looked for in blocks, one pass over the documents for each.  Repeated
     documents are reported each time, repeated items once.
     """
