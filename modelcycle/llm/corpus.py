@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from modelcycle.session import materialize
 from modelcycle.sources.tables import table_path
 
+#: Documents that Spark hands to Python at once: texts can be long.
+BATCH = 1_000
 #: The input columns of a table of documents.
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One corpus table of ``data_dir``."""
+    """One corpus table of ``data_dir``.  From then on the session hands ``BATCH`` rows at most to Python at once."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH)
     return spark.read.parquet(table_path(data_dir, name))
 
 
