@@ -23,6 +23,7 @@ from pyspark.sql.window import Window
 from ..functions.text import FLOAT_TEXT, strip_ws
 from ..functions.timecol import ceil_to, floor_to, instant, shifted
 from ..session import materialize, to_utc
+from ..sources.mirror import parse_json_line
 from ..sources.tables import once_per_id
 
 FEATURES = ("total_sqft", "bhk", "bath", "prediction")
@@ -35,8 +36,7 @@ FALLBACK_SAMPLE = ((1000.0, 2, 2, 45.0), (1500.0, 3, 2, 65.0), (2000.0, 4, 3, 85
                    (1200.0, 2, 2, 50.0), (1800.0, 3, 3, 70.0))
 DAY = 86_400
 
-_DOC_SCHEMA = ("total_sqft STRING, bhk STRING, bath STRING, location STRING, prediction STRING, "
-               "_corrupt STRING")
+_DOC_FIELDS = "total_sqft STRING, bhk STRING, bath STRING, location STRING, prediction STRING"
 
 
 def _number(text: Column) -> Column:
@@ -56,10 +56,7 @@ def parse_feature_doc(doc: Column) -> list[Column]:
     value that does not convert is NULL.  A document that is not one
     complete JSON object gives NULLs and ``parsed = false``.
     """
-    j = F.from_json(doc, _DOC_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
-    body = strip_ws(doc)
-    ok = (j.isNotNull() & j["_corrupt"].isNull() & body.startswith("{") & body.endswith("}"))
-    ok = F.coalesce(ok, F.lit(False))
+    j, ok = parse_json_line(doc, _DOC_FIELDS)
 
     def field(name: str) -> Column:
         return F.when(ok, j[name])

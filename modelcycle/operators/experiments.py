@@ -216,6 +216,10 @@ def composite_scores(latency: DataFrame, feedback: DataFrame, production: str, c
     return pair.select(F.inline(rows))
 
 
+# Running sums that are added to and taken from again leave nothing behind only in decimals.
+EXACT = "decimal(38,12)"
+
+
 def decision_replay(predictions: DataFrame, feedback: DataFrame, first, last, step_hours: int = 1,
                     price_in_rating: bool = True, min_rows: int = 10, min_price_rows: int = 5) -> DataFrame:
     """The promotion decision at every whole hour from ``first`` to ``last``, in one plan.
@@ -265,10 +269,10 @@ def decision_replay(predictions: DataFrame, feedback: DataFrame, first, last, st
     figures = pairs.select(
         "variant", start.alias("h_on"), stop.alias("h_off"),
         F.lit(1).alias("rows"), F.when(rated.isNotNull(), 1).otherwise(0).alias("scored"),
-        F.coalesce(rated, F.lit(0.0)).alias("score_sum"),
+        F.coalesce(rated, F.lit(0.0)).cast(EXACT).alias("score_sum"),
         F.when(priced, 1).otherwise(0).alias("priced"),
         F.coalesce(F.when(priced, F.abs(F.col("prediction") - F.col("feedback_value"))), F.lit(0.0))
-        .alias("err_sum")).where(F.col("h_on") < F.col("h_off"))
+        .cast(EXACT).alias("err_sum")).where(F.col("h_on") < F.col("h_off"))
     measures = ["rows", "scored", "score_sum", "priced", "err_sum"]
     on = figures.select("variant", F.col("h_on").alias("h"), *measures)
     off = figures.select("variant", F.col("h_off").alias("h"), *[(-F.col(m)).alias(m) for m in measures])
@@ -280,9 +284,9 @@ def decision_replay(predictions: DataFrame, feedback: DataFrame, first, last, st
     has = F.col("rows") >= min_rows
     metrics = totals.select(
         "variant", "h", has.alias("has_result"),
-        F.when(has, F.when(F.col("scored") > 0, F.col("score_sum") / F.col("scored")).otherwise(0.0))
+        F.when(has, F.when(F.col("scored") > 0, F.col("score_sum").cast("double") / F.col("scored")).otherwise(0.0))
         .alias("rating"),
-        F.when(has & (F.col("priced") >= min_price_rows), F.col("err_sum") / F.col("priced")).alias("mae"))
+        F.when(has & (F.col("priced") >= min_price_rows), F.col("err_sum").cast("double") / F.col("priced")).alias("mae"))
 
     first_seen = preds.groupBy("variant").agg(F.min("ts").alias("first_ts"))
 

@@ -61,10 +61,13 @@ def fit_encoder(clean: DataFrame, vocab: list[str] | None = None) -> PipelineMod
     key = SQLTransformer(statement=(
         f"SELECT *, lower(regexp_replace(location, '^\\\\s+|\\\\s+$', '')) AS {LOCATION_KEY} "
         "FROM __THIS__"))
-    indexer = StringIndexerModel.from_labels(vocab, inputCol=LOCATION_KEY, outputCol="_location_index",
-                                             handleInvalid="keep")
+    if not vocab:  # every place is rare: the numbers are all there is
+        return PipelineModel(stages=[key, VectorAssembler(inputCols=list(NUMERIC_FEATURES), outputCol="features",
+                                                          handleInvalid="keep")])
     # The indexer's output carries its label count as metadata, so the
     # encoder takes its size from there without reading the rows.
+    indexer = StringIndexerModel.from_labels(vocab, inputCol=LOCATION_KEY, outputCol="_location_index",
+                                             handleInvalid="keep")
     indexed = indexer.transform(key.transform(clean))
     onehot = OneHotEncoder(inputCols=["_location_index"], outputCols=["_location_vec"],
                            dropLast=True).fit(indexed)

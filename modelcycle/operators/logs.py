@@ -39,7 +39,8 @@ def numbered(df: DataFrame, order: list[str], start: Column | int, bucket_second
     bucket's rows.
     """
     ts = order[0]
-    b = df.withColumn("_bucket", floor_to(ts, bucket_seconds))
+    # Rows without a time come last, in a bucket of their own.
+    b = df.withColumn("_bucket", F.coalesce(floor_to(ts, bucket_seconds), F.lit("9999-12-31").cast("timestamp")))
     counts = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = counts.select("_bucket", (F.sum("_n").over(
         Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)) - F.col("_n"))
@@ -51,23 +52,27 @@ def numbered(df: DataFrame, order: list[str], start: Column | int, bucket_second
             .drop("_bucket", "_offset"))
 
 
-def backfill_from_mirror(predictions: DataFrame, lines: DataFrame) -> DataFrame:
+def backfill_from_mirror(predictions: DataFrame, lines: DataFrame, landed: DataFrame | None = None) -> DataFrame:
     """The prediction log plus records that reached only the mirror.
 
     Mirror records written with a database error that match no logged row
     on (ts, session_id, variant) (NULL-safe) are added once each, with ids
-    above every existing id in (ts, session_id) order.
+    above every existing id in (ts, session_id) order.  Rows of ``landed``,
+    the log that the result goes to, count as logged as well.
     """
     log = once_per_id(predictions).select(*LOG_COLUMNS)
     records, _ = prediction_records(lines)
     failed = records.where(F.col("db_error").isNotNull()).drop("file", "line_no").distinct()
-    keys = log.select(F.col("ts").alias("_ts"), F.col("session_id").alias("_sid"),
+    logged = log.select("id", "ts", "session_id", "variant")
+    if landed is not None:
+        logged = logged.union(landed.select(*logged.columns))
+    keys = logged.select(F.col("ts").alias("_ts"), F.col("session_id").alias("_sid"),
                       F.col("variant").alias("_v"))
     cond = (failed["ts"].eqNullSafe(keys["_ts"]) & failed["session_id"].eqNullSafe(keys["_sid"])
             & failed["variant"].eqNullSafe(keys["_v"]))
     missing = failed.join(keys, cond, "left_anti")
     # The highest logged id is one number, read once.
-    top = predictions.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first().m
+    top = logged.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first().m
     order = ["ts", "session_id", "variant", "location", "sqft", "bhk", "bath", "prediction",
              "prediction_time_ms", "user_ip", "db_error", "prediction_id"]
     new = numbered(missing, order, int(top))

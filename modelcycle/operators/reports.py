@@ -216,12 +216,12 @@ def approx_distinct_users(predictions: DataFrame, lg_config_k: int = 14) -> Data
 
     HLL sketches (``hll_sketch_agg``) are mergeable and count small sets
     exactly; ``lg_config_k = 14`` gives about 0.8% relative standard error.
-    Repeated copies of a prediction do not change distinct counts, so the
-    sketches read the raw rows; only ``requests`` counts distinct ids.
+    Copies of a prediction go first, so that each day and variant needs one
+    sketch and a plain count.
     """
-    preds = predictions.select("id", "ts", "variant", "user_ip", "session_id")
+    preds = once_per_id(predictions.select("id", "ts", "variant", "user_ip", "session_id"))
     return (preds.groupBy(utc_date("ts").alias("day"), "variant")
-            .agg(F.count_distinct("id").alias("requests"),
+            .agg(F.count(F.lit(1)).alias("requests"),
                  F.hll_sketch_estimate(F.hll_sketch_agg("user_ip", lg_config_k)).alias("users"),
                  F.hll_sketch_estimate(F.hll_sketch_agg("session_id", lg_config_k)).alias("sessions")))
 

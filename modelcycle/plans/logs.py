@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import feedback as fb
 from ..operators import logs as lg
 from ..sources.mirror import prediction_records
-from ..sources.sink import append_new
+from ..sources.sink import append_new, read_if_exists
 from ..sources.tables import Tables
 
 
@@ -42,8 +42,12 @@ def dedupe_prediction_logs(spark: SparkSession, data_dir: str, table_path: str |
 
 
 def land(landed: DataFrame, table_path: str) -> None:
-    """Append prediction rows to the date-partitioned log, skipping known ids."""
-    append_new(landed, table_path, ["id"], partition_by=["date"])
+    """Append prediction rows to the date-partitioned log, skipping known ones.
+
+    A backfilled row may hold an id that a later export gives to another
+    prediction, so a row is known only if its time, session and variant match too.
+    """
+    append_new(landed, table_path, ["id", "ts", "session_id", "variant"], partition_by=["date"])
 
 
 def backfill_predictions_from_mirror(spark: SparkSession, data_dir: str,
@@ -51,12 +55,12 @@ def backfill_predictions_from_mirror(spark: SparkSession, data_dir: str,
     """The prediction log merged with records that reached only the mirror.
 
     With ``table_path`` the merged rows are upserted into that
-    date-partitioned log (rows whose id is present are skipped; the new ids
-    follow the log's highest id, so a second run finds every mirror record
-    matched and changes nothing).
+    date-partitioned log.  Mirror records that are in it already are not added
+    again, and new ids follow its highest one, so a second run changes nothing.
     """
     t = Tables(spark, data_dir)
-    merged = lg.backfill_from_mirror(t.predictions(), t.log_lines())
+    landed = read_if_exists(spark, table_path) if table_path else None
+    merged = lg.backfill_from_mirror(t.predictions(), t.log_lines(), landed)
     if table_path:
         land(merged.drop("backfilled").withColumn("date", lg.utc_date("ts")), table_path)
     return merged

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.numeric import round_half_away
 from ..operators import experiments as ex
 from ..operators import monitoring as mon
 from ..operators import registry as rg
@@ -86,12 +87,11 @@ def shadow_scores(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> Da
     models = serving_models(spark, data_dir, as_of)
     routed = sc.route(Tables(spark, data_dir).score_requests())
     valid = routed.where(F.col("error_type").isNull())
-    both = None
-    for label, model in models.items():
-        scored = sc.score_routed(valid.withColumn("variant", F.lit(label)), {label: model}).select(
-            "request_id", F.col("prediction").alias(f"{label}_prediction"))
-        both = scored if both is None else both.join(scored, "request_id")
-    return both.withColumn(
+    rows = valid.select("request_id", "location", F.col("_sqft").alias("total_sqft"),
+                        F.col("_bath").cast("double").alias("bath"), F.col("_bhk").cast("double").alias("bhk"))
+    for label, model in models.items():  # both models read the same row
+        rows = model.transform(rows).select(*rows.columns, round_half_away("prediction").alias(f"{label}_prediction"))
+    return rows.drop("location", "total_sqft", "bath", "bhk").withColumn(
         "difference", F.col(f"{sc.CANDIDATE}_prediction") - F.col(f"{sc.PRODUCTION}_prediction"))
 
 

@@ -18,6 +18,7 @@ import threading
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -343,19 +344,22 @@ def search(spark: SparkSession, data_dir: str, save: bool = True, reuse: bool =
     if reuse:
         try:
             board = json.loads(spark.read.text(os.path.join(board_path, "leaderboard.json")).first().value)
-            best = load_model(path)
-            result = SearchResult(board, next(r["family"] for r in board if r["is_best"]), best, path)
+            saved = json.loads(spark.read.text(os.path.join(path, "metadata.json")).first().value)
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" not in str(err):
+                raise
+            saved = {}  # nothing saved yet for this input: search below
+        if saved.get("search") == key:  # another input's search may have saved its model since
+            result = SearchResult(board, next(r["family"] for r in board if r["is_best"]), load_model(path), path)
             _SEARCH[memo] = result
             return result
-        except Exception:  # nothing saved yet for this input: search below
-            pass
     rows, models = run_search(p)
     best_row = next(r for r in rows if r["is_best"])
     pipeline = PipelineModel(stages=p.encoder.stages + [models[best_row["family"]]])
     if save:
         meta = {"model_type": best_row["family"], "test_score": best_row["test_r2"],
                 "train_score": best_row["train_r2"], "data_rows": p.rows,
-                "dataset_version": p.dataset_version, "fingerprint": p.fingerprint,
+                "dataset_version": p.dataset_version, "fingerprint": p.fingerprint, "search": key,
                 "training_date": _dt.datetime.now(_dt.timezone.utc).isoformat()}
         save_model(pipeline, path, p.feature_names(), meta)
         # Validation report of the saved model on the held-out split, next to it.

@@ -22,13 +22,19 @@ FEEDBACK_FIELDS = (
     "feedback_text STRING, user_ip STRING, db_error STRING")
 
 
+def _typed(fields: str) -> str:
+    return ", ".join(":".join(f.split()) for f in fields.split(","))
+
+
 def parse_json_line(line: Column, fields: str) -> tuple[Column, Column]:
     """``(struct, is_record)``: the parsed fields (all text) and whether the line is one JSON object."""
-    schema = fields + ", _corrupt STRING"
-    j = F.from_json(line, schema, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
+    # As the only element of an array, an object with anything before or after it is malformed or not alone.
+    found = F.from_json(F.concat(F.lit("["), line, F.lit("]")), f"array<struct<{_typed(fields)}>>",
+                        {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
     body = strip_ws(line)
-    ok = j.isNotNull() & j["_corrupt"].isNull() & body.startswith("{") & body.endswith("}")
-    return j, F.coalesce(ok, F.lit(False))
+    ok = (F.size(found) == 1) & found.getItem(0).isNotNull() & body.startswith("{") & body.endswith("}")
+    ok = F.coalesce(ok, F.lit(False))
+    return F.when(ok, found.getItem(0)), ok
 
 
 def _num(c: Column, kind: str) -> Column:

@@ -6,6 +6,9 @@ keyed: rows whose key already exists in the target are left out.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,7 +44,11 @@ def append_new(df: DataFrame, path: str, key_cols, partition_by=None) -> None:
         part = partition_by[0]
         values = [r[0] for r in df.select(part).distinct().collect()]
         existing = existing.where(F.col(part).isin(values))
-    new = df if existing is None else df.join(existing.select(*key_cols), list(key_cols), "left_anti")
+    new = df
+    if existing is not None:  # a missing part of a key equals a missing one
+        known = existing.select(*[F.col(c).alias(f"_known_{c}") for c in key_cols])
+        same = [F.col(c).eqNullSafe(F.col(f"_known_{c}")) for c in key_cols]
+        new = df.join(known, reduce(and_, same), "left_anti")
     writer = new.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
