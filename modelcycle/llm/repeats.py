@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from modelcycle.llm.corpus import read, utf8
@@ -26,6 +26,8 @@ ROWS = 2
 LEAST_WIDTH, GREATEST_WIDTH = 20, 30
 #: A row is merged in so many slices.
 SLICES = 16
+#: Windows that a task gathers before it settles the repeats among them.
+SETTLED = 300_000
 #: Bytes of text that are hashed at once.
 PIECE = 1 << 20
 
@@ -148,37 +150,62 @@ def sketch(texts: DataFrame, window: int, width: int) -> list[bytes]:
     return [b"".join(bytes(found.get(row * SLICES + i, empty)) for i in range(SLICES)) for row in range(ROWS)]
 
 
+_SUSPECTS = "high long, low int, doc_id long, text_key long, start int, more int"
+
+
 def _suspects(texts: DataFrame, window: int, width: int, rows: list[bytes]) -> DataFrame:
-    """The windows that the sketch may have seen in two documents, with 96 bits of their words' hash."""
+    """Windows that the sketch may have seen in two documents, by the place of their first word.
+
+    A task settles what it can: a window that an earlier document of the same group has is a repeat, and such
+    windows leave as runs: ``more`` is their number.  Only the earliest document's windows are open (``more`` is zero), one in
+    a row, with 96 bits of their words' hash.  So no window leaves a group more often than one document has it, however common it is.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(rows)
-    types = {"high": pa.int64(), "low": pa.int32(), "doc_id": pa.int64(), "text_key": pa.int64(), "start": pa.int32()}
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = [np.frombuffer(x, np.uint8) for x in shared.value]
+        ids, keys, digests, starts = [], [], [], []
         for batch in batches:
-            out = {k: [] for k in types}
-            for i, text in enumerate(batch["text"]):
+            for doc_id, key, text, copy in zip(batch["doc_id"], batch["text_key"], batch["text"], batch["copy"], strict=True):
+                if copy.is_valid or not doc_id.is_valid:
+                    continue
                 words = Words(text.as_py())
-                keys = anchors(words, window)
-                seen = np.ones(len(keys), bool)
+                places = anchors(words, window)
+                seen = np.ones(len(places), bool)
                 for row, mine in enumerate(bits):
-                    cells = _cells(keys, row, width)
+                    cells = _cells(places, row, width)
                     seen &= (mine[cells >> 3] >> (7 - (cells & 7)).astype(np.uint8) & 1).astype(bool)
-                starts = np.flatnonzero(seen)
-                spans = zip(words.starts[starts].tolist(), words.ends[starts + window - 1].tolist(), strict=True)
-                digest = np.frombuffer(b"".join(xxhash.xxh3_128_digest(words.joined[a:b]) for a, b in spans), "<i4").reshape(-1, 4)
-                out["high"].append(np.ascontiguousarray(digest[:, :2]).view("<i8").ravel())
-                out["low"].append(digest[:, 2])
-                out["start"].append(starts)
-                out["doc_id"].append((i, len(starts)))
-            of_row = np.repeat(*np.array(out["doc_id"], int).reshape(-1, 2).T)
-            yield pa.record_batch({k: batch[k].take(pa.array(of_row)) if k in ("doc_id", "text_key") else
-                                   pa.array(np.concatenate([[], *out[k]]).astype(t.to_pandas_dtype()) if k == "start" else
-                                            np.concatenate([np.empty(0, t.to_pandas_dtype()), *out[k]]), t)
-                                   for k, t in types.items()})
-
-    return texts.select("doc_id", "text_key", "text").mapInArrow(
-        of, "high long, low int, doc_id long, text_key long, start int")
+                at = np.flatnonzero(seen)
+                spans = zip(words.starts[at].tolist(), words.ends[at + window - 1].tolist(), strict=True)
+                digests.append(b"".join([xxhash.xxh3_128_digest(words.joined[a:b]) for a, b in spans]))
+                starts.append(at.astype(np.int32))
+                ids.append(doc_id.as_py())
+                keys.append(key.as_py())
+            if sum(map(len, starts)) >= SETTLED:
+                yield _settled(ids, keys, b"".join(digests), starts)
+                ids, keys, digests, starts = [], [], [], []
+        if ids:
+            yield _settled(ids, keys, b"".join(digests), starts)
+
+    return texts.select("doc_id", "text_key", "text", "copy").mapInArrow(of, _SUSPECTS)
+
+
+def _settled(ids: list[int], keys: list[int], digests: bytes, starts: list[np.ndarray]) -> pa.RecordBatch:
+    owner = np.repeat(np.arange(len(ids)), [len(x) for x in starts])
+    digests, starts, ids = np.frombuffer(digests, "<i8").reshape(-1, 2), np.concatenate(starts), np.array(ids)[owner]
+    high, low = digests[:, 0], digests[:, 1].astype(np.int32)
+    order = np.lexsort((ids, low, high))
+    new = np.append(True, (high[order][1:] != high[order][:-1]) | (low[order][1:] != low[order][:-1]))
+    repeat = np.empty(len(order), bool)
+    repeat[order] = ids[order] > ids[order][new][np.cumsum(new) - 1]
+    known, still = np.flatnonzero(repeat), np.flatnonzero(~repeat)  # both in order of documents and places
+    cut = np.flatnonzero((np.diff(starts[known]) != 1) | (np.diff(owner[known]) != 0)) + 1
+    first, last = known[np.append(0, cut)[:len(known)]], known[np.append(cut, len(known))[:len(known)] - 1]
+    rows = np.concatenate([still, first])
+    return pa.record_batch({
+        "high": pa.array(high[rows]), "low": pa.array(low[rows]), "doc_id": pa.array(ids[rows]), "text_key": pa.array(np.array(keys)[owner[rows]]),
+        "start": pa.array(starts[rows].astype(np.int32)),
+        "more": pa.array(np.concatenate([np.zeros(len(still)), starts[last] - starts[first] + 1]).astype(np.int32))})
 
 
 def drop_repeats(docs: DataFrame, *, window: int = 13, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -201,23 +228,24 @@ def drop_repeats(docs: DataFrame, *, window: int = 13, id_col: str = "doc_id", t
     copies = (keys.join(first.where("first_id < last_id").drop("last_id"), ["text_key", "crc", "size"])
               .where("doc_id > first_id").select("doc_id", "text_key", F.lit(True).alias("copy")).distinct())
     marked = rows.join(copies, ["doc_id", "text_key"], "left")
-    suspects = _suspects(marked.where("doc_id is not null and copy is null"), window, width, sketch(rows, window, width))
-    repeated = suspects.groupBy("high", "low").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-    found = (suspects.join(repeated.where("first_id < last_id").drop("last_id"), ["high", "low"])
-             .where("doc_id > first_id").groupBy("doc_id", "text_key").agg(F.collect_set("start").alias("starts")))
+    suspects = _suspects(marked, window, width, sketch(rows, window, width))
+    # A group has a document's windows from each group at most.
+    earliest = F.min("doc_id").over(Window.partitionBy("high", "low"))
+    found = (suspects.withColumn("first_id", earliest).where("more > 0 or doc_id > first_id")
+             .groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", F.greatest("more", F.lit(1)).alias("n"))).alias("runs")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for text, copy, starts in zip(batch["text"], batch["copy"], batch["starts"], strict=True):
+            for text, copy, runs in zip(batch["text"], batch["copy"], batch["runs"], strict=True):
                 words = text.as_py().split()
                 gone = np.zeros(len(words) + 1, np.int64)
                 if copy.as_py() and len(words) >= window:
                     gone[0] = 1
-                elif starts.is_valid:
-                    at = starts.values.to_numpy()
-                    gone[at] += 1
-                    gone[at + window] -= 1
+                elif runs.is_valid:
+                    starts, n = (x.to_numpy() for x in runs.values.flatten())
+                    np.add.at(gone, starts, 1)
+                    np.add.at(gone, starts + n + window - 1, -1)
                 gone = np.cumsum(gone[:-1]) > 0
                 kept = words if not gone.any() else [words[i] for i in np.flatnonzero(~gone)]
                 out.append((b" ".join(kept), len(words), int(gone.sum())))
@@ -225,7 +253,7 @@ def drop_repeats(docs: DataFrame, *, window: int = 13, id_col: str = "doc_id", t
             yield pa.record_batch({"doc_id": batch["doc_id"], "text": pa.array(text, pa.binary()),
                                    "n_words": pa.array(n_words, pa.int64()), "n_removed": pa.array(n_removed, pa.int64())})
 
-    left = marked.join(found, ["doc_id", "text_key"], "left").select("doc_id", "text", "copy", "starts")
+    left = marked.join(found, ["doc_id", "text_key"], "left").select("doc_id", "text", "copy", "runs")
     return left.mapInArrow(cut, "doc_id long, text binary, n_words long, n_removed long").withColumn(
         "text", F.col("text").cast("string"))
 
