@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
+from collections.abc import Callable
 from itertools import chain
 
 import numpy as np
@@ -14,12 +16,15 @@ from tokenizers import Tokenizer
 #: White space of Unicode.  A new piece of text starts wherever white space follows another character.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _STRETCH = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+_is_space = re.compile(f"[{_SPACE}]").match
 #: Characters that normalise to themselves and that all regular expression engines class alike.
 _PLAIN = re.compile("[\t\n\r\x20-\x7e\xa1-\u017f]*")
 #: The pattern at which byte-level tokenizers split when their file names none.
 _BYTE_LEVEL = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Stretches remembered by a worker; it then starts afresh.
 _REMEMBERED = 1 << 19
+#: Longer words are split further.
+_LONG_WORD = 100
 
 _open: dict[str, Encoder] = {}
 
@@ -37,6 +42,25 @@ def _byte_characters() -> dict[int, str]:
     return {b: chr(b if b in shown else next(others)) for b in range(256)}
 
 
+class _SpaceRun(Exception):
+    """White space follows other white space, so single spaces don't part the text."""
+
+
+class _Words(dict):
+    """The ids of words with a space before them, found when they are first asked for."""
+
+    def __init__(self, encode: Callable[[str], bytes], encode_lines: Callable[[str], list[bytes]]):
+        self._encode, self._encode_lines = encode, encode_lines
+
+    def __missing__(self, word: str) -> bytes:
+        if not word or _is_space(word[-1]):
+            raise _SpaceRun
+        if len(word) > _LONG_WORD or len(word.split()) > 1:  # seldom seen again
+            return b"".join(self._encode_lines(f" {word}"))
+        ids = self[word] = self._encode(f" {word}")
+        return ids
+
+
 class Encoder:
     """A tokenizer that remembers the ids of each stretch of text between white space.
 
@@ -58,7 +82,10 @@ class Encoder:
         if len(split) == 2 and split[0]["type"] == "Split" and split[0]["behavior"] == "Removed" and split[0]["invert"]:
             pattern = split[0]["pattern"]["Regex"]
         self._split = regex.compile(pattern).findall if known and split[-1]["type"] == "ByteLevel" and pattern else None
+        # What all special tokens begin with is seldom in a text, so one search rules most texts out.
+        self._special_start = os.path.commonprefix(self.special)
         self._stretches: dict[str, bytes] = {}
+        self._words = _Words(self._ids, self._in_stretches)
         self._pieces: dict[str, bytes] = {}
 
     @classmethod
@@ -70,10 +97,13 @@ class Encoder:
 
     def pieces(self, stretch: str) -> list[str] | None:
         """The pieces of a stretch within which tokens merge; None if the library has to find them."""
-        if self._split is None or not _PLAIN.fullmatch(stretch) or any(x in stretch for x in self.special):
+        if self._split is None or not _PLAIN.fullmatch(stretch) or (
+                self._special_start in stretch and any(x in stretch for x in self.special)):
             return None
-        return [x.encode().decode("latin-1").translate(self._bytes)
-                for x in self._split(stretch.lower() if self._lower else stretch)]
+        found = self._split(stretch.lower() if self._lower else stretch)
+        if stretch.isascii() and stretch.isprintable():  # only the space has another sign
+            return [x.replace(" ", self._bytes[0x20]) for x in found]
+        return [x.encode().decode("latin-1").translate(self._bytes) for x in found]
 
     def _ids(self, stretch: str) -> bytes:
         pieces = self.pieces(stretch)
@@ -81,21 +111,32 @@ class Encoder:
             return np.array(self.library.encode(stretch, add_special_tokens=False).ids, "<u4").tobytes()
         for x in pieces:
             if x not in self._pieces:
-                self._pieces[x] = np.array([t.id for t in self.library.model.tokenize(x)], "<u4").tobytes()
+                ids = [t.id for t in self.library.model.tokenize(x)]
+                self._pieces[x] = struct.pack(f"<{len(ids)}I", *ids)
         return b"".join([self._pieces[x] for x in pieces])
 
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of ``text``, as the library gives them without added special tokens."""
-        known = self._stretches
-        if len(known) > _REMEMBERED:
-            known.clear()
-            self._pieces.clear()
-        out = []
+    def _in_stretches(self, text: str) -> list[bytes]:
+        known, out = self._stretches, []
         for stretch in _STRETCH.findall(text):
             ids = known.get(stretch)
             if ids is None:
                 ids = known[stretch] = self._ids(stretch)
             out.append(ids)
+        return out
+
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of ``text``, as the library gives them without added special tokens."""
+        if len(self._stretches) + len(self._words) > _REMEMBERED:
+            self._stretches.clear()
+            self._words.clear()
+            self._pieces.clear()
+        first, *words = text.split(" ")
+        try:
+            if words and first and _is_space(first[-1]):
+                raise _SpaceRun
+            out = self._in_stretches(first) + list(map(self._words.__getitem__, words))
+        except _SpaceRun:
+            out = self._in_stretches(text)
         return np.frombuffer(b"".join(out), "<u4")
 
 
