@@ -28,8 +28,13 @@ MAX_TREE_DEPTH = 30          # MLlib's limit; stands for "no depth limit"
 # Tree training: more nodes split per pass over the data, and node ids cached
 # (checkpointed under the shared folder) instead of re-derived each level.
 TREE_MEMORY_MB = 1024
+LINEAR_FAMILIES = ("linear", "lasso", "ridge", "elastic_net")
 LINEAR_TOL = 1e-12
 LINEAR_MAX_ITER = 1000
+# Normal equations take this many features at most; wider inputs are solved by iteration.
+NORMAL_EQUATION_FEATURES = 4096
+# Where several solutions fit equally well, a penalty this small picks the one with the least norm.
+LEAST_NORM_PENALTY = 1e-10
 
 
 @dataclass(frozen=True)
@@ -54,12 +59,24 @@ def label_stats(df: DataFrame, label: str = "price") -> tuple[int, float]:
     return int(row.n), float(row.sy or 0.0)
 
 
+def vector_size(df: DataFrame, column: str) -> int:
+    """The length of a vector column, from its metadata if that tells it."""
+    known = df.schema[column].metadata.get("ml_attr", {}).get("num_attrs")
+    if known is None:
+        row = df.select(column).first()
+        known = len(row[0]) if row else 0
+    return int(known)
+
+
 def linear_estimator(family: str, params: dict, n: int, sy: float, features: str = "features",
-                     label: str = "price") -> LinearRegression:
-    """An MLlib linear regression whose objective equals the family's textbook one."""
+                     label: str = "price", size: int = 0) -> LinearRegression:
+    """An MLlib linear regression whose objective equals the family's textbook one.
+
+    ``size`` is the number of features, which decides how the fit is solved.
+    """
     alpha = float(params.get("alpha", 0.0))
     if family == "linear" or alpha == 0:
-        reg, en = 0.0, 0.0
+        reg, en = LEAST_NORM_PENALTY * sy, 0.0
     elif family == "lasso":
         reg, en = alpha, 1.0
     elif family == "ridge":
@@ -71,15 +88,16 @@ def linear_estimator(family: str, params: dict, n: int, sy: float, features: str
     else:
         raise ValueError(family)
     return LinearRegression(featuresCol=features, labelCol=label, regParam=reg, elasticNetParam=en,
-                            standardization=False, solver="normal", fitIntercept=True,
+                            standardization=False, fitIntercept=True,
+                            solver="normal" if size <= NORMAL_EQUATION_FEATURES else "l-bfgs",
                             tol=LINEAR_TOL, maxIter=LINEAR_MAX_ITER)
 
 
 def estimator(setting: Setting, n: int, sy: float, features: str = "features", label: str = "price",
-              seed: int = 42):
+              seed: int = 42, size: int = 0):
     p = setting.as_dict()
-    if setting.family in ("linear", "lasso", "ridge", "elastic_net"):
-        return linear_estimator(setting.family, p, n, sy, features, label)
+    if setting.family in LINEAR_FAMILIES:
+        return linear_estimator(setting.family, p, n, sy, features, label, size)
     if setting.family == "decision_tree":
         return DecisionTreeRegressor(featuresCol=features, labelCol=label,
                                      maxDepth=min(int(p.get("max_depth", 5)), MAX_TREE_DEPTH), seed=seed,
@@ -95,10 +113,12 @@ def estimator(setting: Setting, n: int, sy: float, features: str = "features", l
 
 
 def fit(setting: Setting, train: DataFrame, features: str = "features", label: str = "price"):
-    """Fit one setting on ``train`` (penalties converted for its rows)."""
+    """Fit one setting on ``train`` (penalties converted for its rows; trees have none)."""
     ensure_checkpoint_dir(train.sparkSession)
+    if setting.family not in LINEAR_FAMILIES:
+        return estimator(setting, 0, 0.0, features, label).fit(train)
     n, sy = label_stats(train, label)
-    return estimator(setting, n, sy, features, label).fit(train)
+    return estimator(setting, n, sy, features, label, size=vector_size(train, features)).fit(train)
 
 
 def evaluate(model, df: DataFrame, label: str = "price") -> dict:

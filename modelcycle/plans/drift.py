@@ -7,7 +7,8 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import drift as dr
-from ..session import DEFAULT_AS_OF
+from ..operators.registry import request_retraining
+from ..session import DEFAULT_AS_OF, data_work_dir, materialize
 from ..sources.tables import Tables
 
 
@@ -26,22 +27,17 @@ def drift_check(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                 report_path: str | None = None, events_path: str | None = None) -> DataFrame:
     """Per-feature drift at ``as_of`` and the action it calls for.
 
-    With ``report_path`` the report is written there as JSON; with
-    ``events_path`` a retraining request is recorded when the action asks
-    for one.
+    The report is written to ``report_path`` as JSON, and a retraining request
+    to ``events_path`` when the action asks for one; both are in the shared
+    work folder by default.
     """
     feats = dr.parsed_features(Tables(spark, data_dir).feature_docs())
-    report = dr.drift_check(feats, as_of)
-    if report_path or events_path:
-        report = report.cache()
-    if report_path:
-        report.coalesce(1).write.mode("overwrite").json(report_path)
-    if events_path:
-        from ..operators.registry import request_retraining
-        action = report.select("action").first()
-        if action and action.action == "trigger_retraining":
-            request_retraining(spark, events_path, as_of, "drift",
-                               json.dumps(sorted(r.feature for r in report.where("drifted").collect())))
+    report = materialize(dr.drift_check(feats, as_of))
+    report.coalesce(1).write.mode("overwrite").json(report_path or data_work_dir(spark, data_dir, "drift_report"))
+    rows = report.select("feature", "drifted", "action").collect()  # one for each feature
+    if rows and rows[0].action == "trigger_retraining":
+        request_retraining(spark, events_path or data_work_dir(spark, data_dir, "retraining_requests"), as_of,
+                           "drift", json.dumps(sorted(r.feature for r in rows if r.drifted)))
     return report
 
 

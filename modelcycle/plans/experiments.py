@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import experiments as ex
-from ..session import DEFAULT_AS_OF, to_utc
+from ..session import DEFAULT_AS_OF, data_work_dir, materialize, to_utc
 from ..sources.sink import append_new
 from ..sources.tables import Tables
 
@@ -40,14 +40,13 @@ def ab_promotion_decision(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_O
                           price_in_rating: bool = True, decisions_path: str | None = None) -> DataFrame:
     """Promote, roll back or keep testing the candidate at ``as_of``.
 
-    With ``decisions_path`` the decision is also appended to that table,
-    once per (candidate, as_of).
+    The decision is also appended to the table at ``decisions_path``, by
+    default in the shared work folder, once per (candidate, as_of).
     """
     t = Tables(spark, data_dir)
-    row = ex.promotion_decision(t.predictions(), t.feedback(), as_of, production, candidate,
-                                price_in_rating)
-    if decisions_path:
-        record_decision(row, as_of, decisions_path)
+    row = materialize(ex.promotion_decision(t.predictions(), t.feedback(), as_of, production, candidate,
+                                            price_in_rating))
+    record_decision(row, as_of, decisions_path or data_work_dir(spark, data_dir, "decisions"))
     return row
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import cleaning as cl
 from ..operators import versions as vs
+from ..session import data_work_dir, materialize
 from ..sources.csvio import write_csv
 from ..sources.tables import Tables
 
@@ -68,12 +69,14 @@ def clean_listings(spark: SparkSession, data_dir: str, source_key: str | None =
                    output_path: str | None = None) -> DataFrame:
     """One version of the raw listings cleaned into the five model columns.
 
-    With ``output_path`` the result also replaces the CSV there.
+    The result also replaces the CSV at ``output_path``, by default one named
+    like the raw file in the shared work folder.
     """
-    out = cl.clean(listing_version(spark, data_dir, source_key)).select(
-        "location", "total_sqft", "bath", "price", "bhk")
-    if output_path:
-        write_csv(out, output_path)
+    key = source_key or latest_source_key(Tables(spark, data_dir).raw_listings())
+    out = materialize(cl.clean(listing_version(spark, data_dir, key)).select(
+        "location", "total_sqft", "bath", "price", "bhk"))
+    name = (key or "listings.csv").rpartition("/")[2]
+    write_csv(out, output_path or data_work_dir(spark, data_dir, "clean", name))
     return out
 
 

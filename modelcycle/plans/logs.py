@@ -7,20 +7,23 @@ from pyspark.sql import functions as F
 
 from ..operators import feedback as fb
 from ..operators import logs as lg
+from ..session import data_work_dir, materialize
 from ..sources.mirror import prediction_records
 from ..sources.sink import append_new, read_if_exists
 from ..sources.tables import Tables
 
+PREDICTION_LOG = "prediction_log"
+
 
 def read_log_mirror(spark: SparkSession, data_dir: str, malformed_path: str | None = None) -> DataFrame:
     """Typed prediction rows from the JSON-line mirror.
 
-    With ``malformed_path`` the lines that are not complete JSON objects are
-    written there with their file and line number.
+    The lines that are not complete JSON objects are written to
+    ``malformed_path`` with their file and line number, by default in the
+    shared work folder.
     """
     records, malformed = prediction_records(Tables(spark, data_dir).log_lines())
-    if malformed_path:
-        malformed.write.mode("overwrite").parquet(malformed_path)
+    malformed.write.mode("overwrite").parquet(malformed_path or data_work_dir(spark, data_dir, "malformed_log_lines"))
     return records
 
 
@@ -32,12 +35,12 @@ def recent_logs(spark: SparkSession, data_dir: str, kind: str = "predictions", n
 def dedupe_prediction_logs(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """The exported prediction log with one row per id and its UTC date.
 
-    With ``table_path`` the rows are landed in that date-partitioned table;
-    ids already landed are skipped, so a rerun adds nothing.
+    The rows are landed in the date-partitioned table at ``table_path``, by
+    default the log in the shared work folder; ids already landed are
+    skipped, so a rerun adds nothing.
     """
-    landed = lg.landed_predictions(Tables(spark, data_dir).predictions())
-    if table_path:
-        land(landed, table_path)
+    landed = materialize(lg.landed_predictions(Tables(spark, data_dir).predictions()))
+    land(landed, table_path or data_work_dir(spark, data_dir, PREDICTION_LOG))
     return landed
 
 
@@ -54,15 +57,18 @@ def backfill_predictions_from_mirror(spark: SparkSession, data_dir: str,
                                      table_path: str | None = None) -> DataFrame:
     """The prediction log merged with records that reached only the mirror.
 
-    With ``table_path`` the merged rows are upserted into that
-    date-partitioned log.  Mirror records that are in it already are not added
-    again, and new ids follow its highest one, so a second run changes nothing.
+    The merged rows are upserted into the date-partitioned log at
+    ``table_path``, by default the one in the shared work folder.  Mirror
+    records that are in it already are not added again, and new ids follow its
+    highest one, so a second run changes nothing there.  The returned rows
+    depend on the tables alone.
     """
     t = Tables(spark, data_dir)
-    landed = read_if_exists(spark, table_path) if table_path else None
-    merged = lg.backfill_from_mirror(t.predictions(), t.log_lines(), landed)
-    if table_path:
-        land(merged.drop("backfilled").withColumn("date", lg.utc_date("ts")), table_path)
+    path = table_path or data_work_dir(spark, data_dir, PREDICTION_LOG)
+    landed = read_if_exists(spark, path)
+    merged = materialize(lg.backfill_from_mirror(t.predictions(), t.log_lines()))
+    new = merged if landed is None else lg.backfill_from_mirror(t.predictions(), t.log_lines(), landed)
+    land(new.drop("backfilled").withColumn("date", lg.utc_date("ts")), path)
     return merged
 
 
@@ -83,17 +89,15 @@ def ingest_feedback(spark: SparkSession, data_dir: str, accepted_path: str | Non
                     quarantine_path: str | None = None) -> DataFrame:
     """Attributed feedback, accepted or quarantined with a reason.
 
-    With the paths given, accepted rows are appended to the feedback table
-    and rejected ones to the quarantine table, both keyed by id.
+    Accepted rows are appended to the feedback table and rejected ones to the
+    quarantine table, both keyed by id and by default in the shared work folder.
     """
     t = Tables(spark, data_dir)
-    out = fb.ingest(t.feedback(), t.predictions())
-    if accepted_path or quarantine_path:
-        out = out.cache()
-    if accepted_path:
-        append_new(out.where(F.col("reject_reason").isNull()).drop("reject_reason"), accepted_path, ["id"])
-    if quarantine_path:
-        append_new(out.where(F.col("reject_reason").isNotNull()), quarantine_path, ["id"])
+    out = materialize(fb.ingest(t.feedback(), t.predictions()))
+    append_new(out.where(F.col("reject_reason").isNull()).drop("reject_reason"),
+               accepted_path or data_work_dir(spark, data_dir, "feedback"), ["id"])
+    append_new(out.where(F.col("reject_reason").isNotNull()),
+               quarantine_path or data_work_dir(spark, data_dir, "feedback_quarantine"), ["id"])
     return out
 
 

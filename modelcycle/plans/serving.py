@@ -12,7 +12,7 @@ from ..operators import experiments as ex
 from ..operators import monitoring as mon
 from ..operators import registry as rg
 from ..operators import scoring as sc
-from ..session import DEFAULT_AS_OF
+from ..session import DEFAULT_AS_OF, data_work_dir, materialize
 from ..sources.sink import append_new
 from ..sources.tables import Tables
 from . import training
@@ -30,20 +30,18 @@ def serving_models(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
 def batch_score_requests(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                          production: str = sc.PRODUCTION, candidate: str = sc.CANDIDATE,
                          candidate_percent: int = 20, log_path: str | None = None) -> DataFrame:
-    """Validate, route, score and (with ``log_path``) log every scoring request.
+    """Validate, route, score and log every scoring request.
 
     Logging appends the valid rows to the date-partitioned prediction log at
-    ``log_path``, their feature documents to ``log_path + '_features'`` and
-    the failed-request counts to ``log_path + '_errors'``; all appends are
-    keyed, so a rerun adds nothing.
+    ``log_path`` (by default in the shared work folder), their feature
+    documents to ``log_path + '_features'`` and the failed-request counts to
+    ``log_path + '_errors'``; all appends are keyed, so a rerun adds nothing.
     """
     models = serving_models(spark, data_dir, as_of, production, candidate)
     routed = sc.route(Tables(spark, data_dir).score_requests(), candidate_percent=candidate_percent,
                       production=production, candidate=candidate)
-    scored = sc.score_routed(routed, models)
-    if log_path:
-        scored = scored.cache()
-        write_log(scored, log_path)
+    scored = materialize(sc.score_routed(routed, models))
+    write_log(scored, log_path or data_work_dir(spark, data_dir, "scored_requests"))
     return sc.prediction_rows(scored)
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as _dt
 import hashlib
 import json
+import logging
 import os
 import threading
 from concurrent.futures import ThreadPoolExecutor
@@ -29,11 +30,13 @@ from ..operators import training as tr
 from ..operators import versions as vs
 from ..operators.evaluation import regression_metrics, residuals
 from ..operators.profiling import fingerprint, profile
-from ..session import DEFAULT_AS_OF, to_utc, work_dir
+from ..session import DEFAULT_AS_OF, data_work_dir, full_path, to_utc
 from ..sources.sink import append_new
-from ..sources.tables import Tables
+from ..sources.tables import Tables, table_path
 from .listings import latest_source_key, listing_version, version_number
 
+log = logging.getLogger(__name__)
+
 CANDIDATE_ROTATION = ("ridge_tuned", "elastic_net", "random_forest", "ridge_no_scale")
 FAMILY_ORDER = [f for f, _ in tr.SEARCH_GRID]
 
@@ -69,14 +72,28 @@ _PREPARED: dict = {}
 _LOCK = threading.Lock()
 
 
+def table_state(spark: SparkSession, data_dir: str) -> int | None:
+    """A number that changes with the files of the listings table; no column is read for it."""
+    files = spark.read.parquet(table_path(data_dir, "raw_listings")).select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    return files.distinct().agg(F.bit_xor(F.xxhash64(*files.columns))).first()[0]
+
+
 def prepare(spark: SparkSession, data_dir: str, source_key: str | None = None) -> Prepared:
-    """Clean, encode, split and cache one version of the listings (memoised per session)."""
+    """Clean, encode, split and cache one version of the listings.
+
+    A session keeps the result until the table's files change.
+    """
     raw = Tables(spark, data_dir).raw_listings()
     key = source_key or latest_source_key(raw)
-    memo = (id(spark), os.path.abspath(data_dir), key)
+    memo, state = (id(spark), full_path(data_dir), key), table_state(spark, data_dir)
     with _LOCK:
-        if memo in _PREPARED:
-            return _PREPARED[memo]
+        known_state, known = _PREPARED.get(memo, (None, None))
+    if known and known_state == state:
+        return known
+    if known:  # Spark would take the old rows for the new ones
+        known.clean.unpersist()
+        known.encoded.unpersist()
     clean = cl.clean(listing_version(spark, data_dir, key)).cache()
     fp = fingerprint(clean).first()
     vocab = ft.vocabulary(clean)
@@ -85,14 +102,13 @@ def prepare(spark: SparkSession, data_dir: str, source_key: str | None = None) -
     encoded = ft.with_fold(ft.with_split(encoded)).cache()
     prepared = Prepared(spark, data_dir, key, clean, vocab, encoder, encoded, fp.fingerprint, fp.rows)
     with _LOCK:
-        _PREPARED[memo] = prepared
+        _PREPARED[memo] = (state, prepared)
     return prepared
 
 
 def registry_root(spark: SparkSession, data_dir: str) -> str:
     """Where models trained from the tables under ``data_dir`` are stored."""
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return work_dir(spark, "registry", tag)
+    return data_work_dir(spark, data_dir)
 
 
 # ---------------------------------------------------------------- features
@@ -278,19 +294,24 @@ def run_search(p: Prepared, grid=tr.SEARCH_GRID) -> tuple[list, dict]:
     """Cross-validate, refit and test every family; returns (rows, fitted models).
 
     Families are searched concurrently (their fits are independent Spark
-    jobs); a family that fails is skipped, and rows keep the grid's order.
+    jobs).  A family that fails is logged and skipped, unless all fail; rows
+    keep the grid's order.
     """
     train, test = p.train(), p.test()
     with ThreadPoolExecutor(max_workers=len(grid)) as pool:
         futures = [(family, pool.submit(_search_family, family, ps, train, test)) for family, ps in grid]
-    rows, models = [], {}
+    rows, models, failure = [], {}, None
     for family, fut in futures:
         try:
             row, model = fut.result()
-        except Exception:  # a family that fails is skipped, as the search promises
+        except Exception as err:  # the other families still compete
+            log.warning("The %s fit failed and is not on the leaderboard", family, exc_info=True)
+            failure = err
             continue
         rows.append(row)
         models[family] = model
+    if not rows and failure:
+        raise failure
     order = {f: i for i, f in enumerate(FAMILY_ORDER)}
     ranked = sorted(rows, key=lambda r: (-(r["test_r2"] if r["test_r2"] is not None else float("-inf")),
                                          order[r["family"]]))
@@ -334,7 +355,7 @@ def search(spark: SparkSession, data_dir: str, save: bool = True, reuse: bool =
     """
     p = prepare(spark, data_dir)
     key = search_key(p)
-    memo = (id(spark), os.path.abspath(data_dir), key)
+    memo = (id(spark), full_path(data_dir), key)
     if reuse and memo in _SEARCH:
         return _SEARCH[memo]
     root = registry_root(spark, data_dir)
@@ -490,7 +511,7 @@ def candidate(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, save: boo
     """This week's candidate model and its report row (fitted once per input and week)."""
     p = prepare(spark, data_dir)
     week, model_type = candidate_type(as_of)
-    memo = (id(spark), os.path.abspath(data_dir), p.fingerprint, week)
+    memo = (id(spark), full_path(data_dir), p.fingerprint, week)
     if memo in _CANDIDATES:
         return _CANDIDATES[memo]
     pipeline, r2_train, r2_test = candidate_pipeline(p, model_type)

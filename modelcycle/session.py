@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import os
 import uuid
 
@@ -32,6 +33,17 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return os.path.join(base, "modelcycle", *parts)
 
 
+def full_path(data_dir: str) -> str:
+    """``data_dir`` as it reads from any working folder: a URI as it is, a local path in full."""
+    return data_dir.rstrip("/") if ":/" in data_dir else os.path.abspath(data_dir)
+
+
+def data_work_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """The folder below :func:`work_dir` for what jobs keep about the tables in ``data_dir``."""
+    tag = hashlib.sha1(full_path(data_dir).encode()).hexdigest()[:12]
+    return work_dir(spark, "registry", tag, *parts)
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below :func:`work_dir`."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")

@@ -5,12 +5,14 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from modelcycle.functions.numeric import round_half_away
 from modelcycle.operators.drift import parsed_features
 from modelcycle.operators.features import as_array, fit_encoder
 from modelcycle.operators.logs import backfill_from_mirror, recent_records
+from modelcycle.operators.training import Setting, fit
 from modelcycle.plans.logs import land
 from modelcycle.sources.mirror import prediction_records
 
@@ -55,3 +57,14 @@ def test_two_exports_keep_every_prediction_and_add_a_mirror_record_once(spark, t
         sizes.append(spark.read.parquet(path).count())
     assert sizes == [4, 5, 5, 5]
     assert {r.session_id for r in spark.read.parquet(path).collect()} == {"a", None, "lost", "timeless", "late"}
+
+
+@pytest.mark.parametrize("unused", [0, 5_000])
+def test_linear_fit_takes_the_least_coefficients_and_wide_inputs(spark, unused):
+    # Every row has one of two places, so the indicators sum to 1 and many solutions fit equally well.
+    rows = [(x, place, 3.0 * x + (10.0 if place else -10.0)) for x in (1.0, 2.0, 5.0) for place in (0, 1)]
+    width = 3 + unused
+    data = spark.createDataFrame([(Vectors.sparse(width, {0: x, 1 + place: 1.0}), y) for x, place, y in rows], ["features", "price"])
+    model = fit(Setting("linear"), data)
+    assert list(model.coefficients)[:3] == pytest.approx([3.0, -10.0, 10.0], abs=1e-4)
+    assert model.intercept == pytest.approx(0.0, abs=1e-4) and not any(list(model.coefficients)[3:])
