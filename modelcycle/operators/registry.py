@@ -14,6 +14,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.timecol import utc_date
 from ..session import to_utc
 from ..sources.sink import append_new, read_if_exists
 from .versions import folder_versions
@@ -92,3 +93,20 @@ def state_rows(state: DataFrame) -> DataFrame:
         F.concat(F.lit("models/price_check_"), F.col("role"), F.col("version").cast("string"),
                  F.lit("/")).alias("label"),
         (F.col("version") == F.col("_top")).alias("serving"))
+
+
+def retraining_history(drift_days: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Retraining requests per UTC day, source and reason.
+
+    ``drift_days`` holds drift checks and ``decisions`` promotion decisions,
+    each with its ``as_of``.  A condition that lasts asks again at every check.
+    """
+    drift = drift_days.where(F.col("action") == "trigger_retraining").select(
+        "as_of", F.lit("drift").alias("source"),
+        F.format_string("significant_drift_in_%d_features", F.size("drifted")).alias("reason"),
+        F.lit(None).cast("int").alias("rule"), F.array_join(F.array_sort("drifted"), ",").alias("subject"))
+    tests = decisions.where(F.col("decision").isin("promote", "rollback")).select(
+        "as_of", F.lit("ab_test").alias("source"), F.col("decision").alias("reason"),
+        F.col("rule").cast("int").alias("rule"), F.col("candidate").alias("subject"))
+    return drift.union(tests).groupBy(utc_date("as_of").alias("day"), "source", "reason", "rule", "subject").agg(
+        F.count(F.lit(1)).alias("requests"), F.min("as_of").alias("first_at"))

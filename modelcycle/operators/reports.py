@@ -239,3 +239,26 @@ def location_daily_traffic(predictions: DataFrame) -> DataFrame:
     days = per.groupBy("day").agg(F.sum("requests").alias("_total"))
     return join_stats(per, days, "day", "inner").select(
         "day", "place", "requests", (F.col("requests") / F.col("_total")).alias("day_share"))
+
+
+def session_summary(predictions: DataFrame, feedback: DataFrame) -> DataFrame:
+    """Each session's predictions, time span, models and the feedback on its predictions.
+
+    Feedback is summed per prediction before the join.  ``mixed`` marks
+    sessions that both a production and a candidate model served.
+    """
+    preds = once_per_id(predictions.where(F.col("session_id").isNotNull()).select("id", "ts", "variant", "session_id"))
+    rating = F.when((F.col("feedback_type") == "rating") & ~F.isnan("feedback_value"), F.col("feedback_value"))
+    given = (once_per_id(feedback.where(F.col("prediction_id").isNotNull())
+                         .select("id", "prediction_id", "feedback_type", "feedback_value"))
+             .groupBy(F.col("prediction_id").alias("_pid"))
+             .agg(F.count(F.lit(1)).alias("_rows"), F.sum(rating).alias("_sum"), F.count(rating).alias("_ratings")))
+    per = preds.join(given, preds["id"] == given["_pid"], "left").groupBy("session_id").agg(
+        F.count(F.lit(1)).alias("requests"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
+        F.array_sort(F.collect_set("variant")).alias("variants"),
+        F.coalesce(F.sum("_rows"), F.lit(0)).alias("feedback_rows"), F.sum("_sum").alias("_sum"),
+        F.sum("_ratings").alias("_ratings"))
+    served = lambda tag: F.exists("variants", lambda v: v.contains(tag))
+    return per.select("session_id", "requests", "first_ts", "last_ts", "variants",
+                      (served("_BO") & served("_CO")).alias("mixed"), "feedback_rows",
+                      F.when(F.col("_ratings") > 0, F.col("_sum") / F.col("_ratings")).alias("avg_rating"))

@@ -80,6 +80,12 @@ def residual_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.residual_diagnostics(t.predictions(), t.feedback())
 
 
+def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per user session: predictions, time span, models and feedback."""
+    t = Tables(spark, data_dir)
+    return rp.session_summary(t.predictions(), t.feedback())
+
+
 def approx_latency_percentiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate daily p50, p95 and p99 latency per variant."""
     return rp.approx_latency_percentiles(Tables(spark, data_dir).predictions(), accuracy)

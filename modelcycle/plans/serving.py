@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.numeric import round_half_away
+from ..operators import drift as dr
 from ..operators import experiments as ex
 from ..operators import monitoring as mon
 from ..operators import registry as rg
@@ -106,3 +107,10 @@ def registry_state(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> D
     event = rg.decide_event(spark, row.decision if row else None, rg.current_state(keys, rg.empty_events(spark)),
                             as_of)
     return rg.state_rows(rg.current_state(keys, event))
+
+
+def retraining_requests(spark: SparkSession, data_dir: str, first_day="2026-09-02", last_day=DEFAULT_AS_OF) -> DataFrame:
+    """When and why drift checks and promotion decisions asked for retraining, per day."""
+    t = Tables(spark, data_dir)
+    drift_days = dr.drift_history(dr.parsed_features(t.feature_docs()), first_day, last_day)
+    return rg.retraining_history(drift_days, ex.decision_replay(t.predictions(), t.feedback(), first_day, last_day))
