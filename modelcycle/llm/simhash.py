@@ -134,13 +134,18 @@ def key_masks(total: int, counts: np.ndarray, distance: int) -> list[int]:
     return masks
 
 
+def _distances(a: np.ndarray, b: np.ndarray | np.int64) -> np.ndarray:
+    """The number of differing bits, the sign included: NumPy counts the bits of a signed number's absolute value."""
+    return np.bitwise_count((a ^ b).view(np.uint64))
+
+
 def _linked(prints: np.ndarray, distance: int) -> Iterator[tuple[int, int]]:
     """Links that connect all of ``prints`` that are connected, with one link for each but the first."""
     left = np.sort(prints)
     while len(left) > 1:
         root, queue, left = left[0], [left[0]], left[1:]
         while queue and len(left):
-            near = np.bitwise_count(left ^ queue.pop()) <= distance
+            near = _distances(left, queue.pop()) <= distance
             if near.any():
                 found, left = left[near], left[~near]
                 queue.extend(found)
@@ -178,7 +183,7 @@ def links(prints: DataFrame, distance: int) -> DataFrame:
     def found(prints: np.ndarray, starts: np.ndarray) -> pd.DataFrame:
         sizes = np.diff(starts)
         two = starts[:-1][sizes == 2]
-        two = two[np.bitwise_count(prints[two] ^ prints[two + 1]) <= distance]
+        two = two[_distances(prints[two], prints[two + 1]) <= distance]
         more = [x for s, n in zip(starts[:-1], sizes, strict=True) if n > 2 for x in _linked(prints[s:s + n], distance)]
         pairs = np.concatenate([np.stack([prints[two], prints[two + 1]], axis=1), np.array(more, np.int64).reshape(-1, 2)])
         return pd.DataFrame(pairs, columns=["a", "b"])
