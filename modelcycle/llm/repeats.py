@@ -184,7 +184,7 @@ def _suspects(texts: DataFrame, window: int, width: int, rows: list[bytes]) -> D
             if sum(map(len, starts)) >= SETTLED:
                 yield _settled(ids, keys, b"".join(digests), starts)
                 ids, keys, digests, starts = [], [], [], []
-        if ids:
+        if any(map(len, starts)):
             yield _settled(ids, keys, b"".join(digests), starts)
 
     return texts.select("doc_id", "text_key", "text", "copy").mapInArrow(of, _SUSPECTS)
