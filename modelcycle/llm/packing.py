@@ -20,10 +20,10 @@ from modelcycle.session import run_dir
 
 #: Tokens that share one index; a shard is closed once it has as many.
 SHARD_TOKENS = 4_000_000
-#: The heaviest terms of a document make up its query.
-QUERY_TERMS = 24
 #: BM25's usual weights for repeated terms and for long documents.
 K1, B = 1.2, 0.75
+#: So many of the best neighbours are sorted first; all others only if these don't fill the sequence.
+FIRST = 32
 
 
 def encoded(docs: DataFrame, spec: str, end_id: int, id_col: str, text_col: str) -> DataFrame:
@@ -74,23 +74,32 @@ class Index:
         idf = np.log1p((total - frequencies + 0.5) / (frequencies + 0.5))
         weights = idf[terms] * times * (K1 + 1) / (times + K1 * (1 - B + B * lengths[owner] / lengths.mean()))
         self.of_doc = np.searchsorted(owner, np.arange(len(docs) + 1))
-        self.terms, self.own = terms, weights
+        self.terms, self.lengths = terms, lengths
         order = np.argsort(terms, kind="stable")
         self.owner, self.weights = owner[order], weights[order]
         self.of_term = np.searchsorted(terms[order], np.arange(size + 1))
         self.unused = np.ones(len(docs), bool)
+        self.held = len(docs)
 
-    def neighbours(self, doc: int) -> np.ndarray:
-        """All unused documents, those that share the heaviest terms of ``doc`` first."""
-        a, b = self.of_doc[doc], self.of_doc[doc + 1]
-        heavy = self.terms[a:b]
-        if len(heavy) > QUERY_TERMS:
-            heavy = heavy[np.argpartition(-self.own[a:b], QUERY_TERMS)[:QUERY_TERMS]]
-        spans = [slice(self.of_term[t], self.of_term[t + 1]) for t in heavy]
-        scores = np.bincount(np.concatenate([self.owner[s] for s in spans]),
-                             np.concatenate([self.weights[s] for s in spans]), len(self.unused))
+    def neighbours(self, doc: int, room: int) -> np.ndarray:
+        """Unused documents by their BM25 score for all terms of ``doc``, the highest first.
+
+        They have ``room`` tokens at least, or are all that there are.
+        """
         unused = np.flatnonzero(self.unused)
-        return unused[np.argsort(-scores[unused], kind="stable")]
+        if len(unused) < 0.8 * self.held:  # used documents need no scores
+            keep = self.unused[self.owner]
+            self.of_term = np.append(0, np.cumsum(keep))[self.of_term]
+            self.owner, self.weights, self.held = self.owner[keep], self.weights[keep], len(unused)
+        terms = self.terms[self.of_doc[doc]:self.of_doc[doc + 1]]
+        spans = [slice(a, b) for a, b in zip(self.of_term[terms].tolist(), self.of_term[terms + 1].tolist(), strict=True)]
+        scores = np.bincount(np.concatenate([self.owner[s] for s in spans]),
+                             np.concatenate([self.weights[s] for s in spans]), len(self.unused))[unused]
+        if len(unused) > FIRST:
+            best = scores >= np.partition(scores, -FIRST)[-FIRST]
+            if self.lengths[unused[best]].sum() >= room:
+                unused, scores = unused[best], scores[best]
+        return unused[np.argsort(-scores, kind="stable")]
 
 
 def fill(docs: list[np.ndarray], index: Index, window: int) -> Iterator[tuple[int, int, int, int, int]]:
@@ -122,7 +131,7 @@ def fill(docs: list[np.ndarray], index: Index, window: int) -> Iterator[tuple[in
             if not room:
                 sequence, offset, room, queue = sequence + 1, 0, capacity(), []
             elif opens:
-                queue = index.neighbours(doc)[:room].tolist()  # each has a token at least
+                queue = index.neighbours(doc, room)[:room].tolist()  # each has a token at least
 
 
 def pack(docs: DataFrame, spec: str, *, end_id: int, window: int = 2048, id_col: str = "doc_id",
