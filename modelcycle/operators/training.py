@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
+from . import least_squares as ls
 from .evaluation import regression_metrics
 
 MAX_TREE_DEPTH = 30          # MLlib's limit; stands for "no depth limit"
@@ -161,6 +162,27 @@ def cross_validate(settings: list[Setting], data: DataFrame, folds: int = 3, fol
     return out
 
 
+def solve_linear(setting: Setting, moments: ls.Moments, standardize: bool = False):
+    """Intercept and coefficients of a linear family's setting."""
+    p = setting.as_dict()
+    alpha, share = float(p.get("alpha", 0.0)), float(p.get("l1_ratio", 0.5))
+    lasso = {"lasso": alpha, "elastic_net": alpha * share}.get(setting.family, 0.0)
+    ridge = {"ridge": alpha / max(moments.rows, 1), "elastic_net": alpha * (1 - share)}.get(setting.family, 0.0)
+    return ls.solve(moments, lasso=lasso, ridge=ridge, standardize=standardize)
+
+
+def cross_validate_linear(settings: list[Setting], folds: dict[int, ls.Moments]) -> list[tuple]:
+    """What :func:`cross_validate` returns, for linear families, from the moments of each fold."""
+    out = []
+    for setting in settings:
+        errors = []
+        for held, moments in folds.items():
+            rest = sum((m for k, m in folds.items() if k != held), ls.Moments(0, 0 * moments.sums, 0 * moments.products))
+            errors.append(ls.mean_squared_error(moments, *solve_linear(setting, rest)))
+        out.append((setting, sum(errors) / len(errors)))
+    return out
+
+
 def choose(cv: list[tuple]) -> Setting:
     """Lowest CV MSE; ties go to the earlier setting in the grid."""
     best = min(range(len(cv)), key=lambda i: (cv[i][1], i))

@@ -18,7 +18,9 @@ import os
 import threading
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import cached_property
 
+import numpy as np
 from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +28,7 @@ from pyspark.sql import functions as F
 
 from ..operators import cleaning as cl
 from ..operators import features as ft
+from ..operators import least_squares as ls
 from ..operators import training as tr
 from ..operators import versions as vs
 from ..operators.evaluation import regression_metrics, residuals
@@ -67,6 +70,16 @@ class Prepared:
     def feature_names(self) -> list[str]:
         return list(ft.NUMERIC_FEATURES) + list(self.vocab)
 
+    @cached_property
+    def fold_moments(self) -> dict[int, ls.Moments]:
+        """All that linear fits need to know about each fold of the training rows, from one pass over them."""
+        return ls.category_moments(self.train(), ft.NUMERIC_FEATURES, ft.location_key(), self.vocab, "price", "fold")
+
+    def moments(self) -> ls.Moments:
+        """The moments of all training rows."""
+        size = len(self.feature_names()) + 1
+        return sum(self.fold_moments.values(), ls.Moments(0, np.zeros(size), np.zeros((size, size))))
+
 
 _PREPARED: dict = {}
 _LOCK = threading.Lock()
@@ -152,26 +165,20 @@ def dataset_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- linear fits
 
-def _coefficient_rows(spark, names, model, extra=()) -> list:
-    rows = [(*extra, n, float(c)) for n, c in zip(names, model.coefficients.toArray())]
-    rows.append((*extra, "intercept", float(model.intercept)))
-    return rows
+def _coefficient_rows(p: Prepared, setting: tr.Setting, extra=(), standardize: bool = False) -> list:
+    intercept, coefficients = tr.solve_linear(setting, p.moments(), standardize)
+    return [(*extra, n, float(c)) for n, c in zip([*p.feature_names(), "intercept"], [*coefficients, intercept], strict=True)]
 
 
 def fit_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordinary least squares on the training split: one coefficient per feature and the intercept."""
-    p = prepare(spark, data_dir)
-    model = tr.fit(tr.Setting("linear"), p.train())
-    return spark.createDataFrame(_coefficient_rows(spark, p.feature_names(), model),
-                                 "feature string, coefficient double")
+    rows = _coefficient_rows(prepare(spark, data_dir), tr.Setting("linear"))
+    return spark.createDataFrame(rows, "feature string, coefficient double")
 
 
 def _penalised(spark, data_dir, family, alphas):
     p = prepare(spark, data_dir)
-    rows = []
-    for a in alphas:
-        model = tr.fit(tr.Setting(family, (("alpha", a),)), p.train())
-        rows += _coefficient_rows(spark, p.feature_names(), model, (float(a),))
+    rows = [row for a in alphas for row in _coefficient_rows(p, tr.Setting(family, (("alpha", a),)), (float(a),))]
     return spark.createDataFrame(rows, "alpha double, feature string, coefficient double")
 
 
@@ -194,12 +201,8 @@ def scaled_training(p: Prepared):
 
 def fit_elastic_net(spark: SparkSession, data_dir: str, alpha: float = 0.1, l1_ratio: float = 0.5) -> DataFrame:
     """The candidate elastic net on standardized features, coefficients on that scale."""
-    p = prepare(spark, data_dir)
-    _, scaled = scaled_training(p)
-    train = scaled.where(F.col("split") == "train")
-    model = tr.fit(tr.Setting("elastic_net", (("alpha", alpha), ("l1_ratio", l1_ratio))), train,
-                   features="scaled")
-    return spark.createDataFrame(_coefficient_rows(spark, p.feature_names(), model),
+    setting = tr.Setting("elastic_net", (("alpha", alpha), ("l1_ratio", l1_ratio)))
+    return spark.createDataFrame(_coefficient_rows(prepare(spark, data_dir), setting, standardize=True),
                                  "feature string, coefficient double")
 
 
@@ -248,11 +251,10 @@ def grid_search_cv(spark: SparkSession, data_dir: str, families=("lasso", "ridge
                    alphas=(0.1, 1.0, 10.0)) -> DataFrame:
     """Three-fold cross-validated MSE per penalty; the lowest is chosen (smaller alpha on ties)."""
     p = prepare(spark, data_dir)
-    train = p.train()
     rows = []
     for family in families:
         settings = [tr.Setting(family, (("alpha", float(a)),)) for a in sorted(alphas)]
-        cv = tr.cross_validate(settings, train)
+        cv = tr.cross_validate_linear(settings, p.fold_moments)
         best = tr.choose(cv)
         rows += [(family, s.as_dict()["alpha"], float(m), s == best) for s, m in cv]
     return spark.createDataFrame(rows, "family string, alpha double, cv_mse double, chosen boolean")
@@ -271,11 +273,13 @@ class SearchResult:
 _SEARCH: dict = {}
 
 
-def _search_family(family: str, param_sets, train: DataFrame, test: DataFrame):
+def _search_family(family: str, param_sets, p: Prepared):
+    train, test = p.train(), p.test()
     settings = [tr.Setting(family, ps) for ps in param_sets]
     cv_mse = None
     if len(settings) > 1:
-        cv = tr.cross_validate(settings, train)
+        linear = family in tr.LINEAR_FAMILIES
+        cv = tr.cross_validate_linear(settings, p.fold_moments) if linear else tr.cross_validate(settings, train)
         chosen = tr.choose(cv)
         cv_mse = dict(cv)[chosen]
     else:
@@ -297,9 +301,8 @@ def run_search(p: Prepared, grid=tr.SEARCH_GRID) -> tuple[list, dict]:
     jobs).  A family that fails is logged and skipped, unless all fail; rows
     keep the grid's order.
     """
-    train, test = p.train(), p.test()
     with ThreadPoolExecutor(max_workers=len(grid)) as pool:
-        futures = [(family, pool.submit(_search_family, family, ps, train, test)) for family, ps in grid]
+        futures = [(family, pool.submit(_search_family, family, ps, p)) for family, ps in grid]
     rows, models, failure = [], {}, None
     for family, fut in futures:
         try:
