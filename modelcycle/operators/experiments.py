@@ -218,6 +218,8 @@ def composite_scores(latency: DataFrame, feedback: DataFrame, production: str, c
 
 # Running sums that are added to and taken from again leave nothing behind only in decimals.
 EXACT = "decimal(38,12)"
+# Figures from here on, infinite ones and NaN don't fit there; they are added up for each hour on its own.
+EXACT_BELOW = 1e12
 
 
 def decision_replay(predictions: DataFrame, feedback: DataFrame, first, last, step_hours: int = 1,
@@ -230,7 +232,8 @@ def decision_replay(predictions: DataFrame, feedback: DataFrame, first, last, st
       ``h`` with ``h >= prediction ts``, ``h >= feedback ts`` and
       ``h < prediction ts + 7 days``, an interval of the hour grid.  Each
       pair adds its figures at the first hour and removes them after the
-      last; running sums per variant give every hour's totals.
+      last; running sums per variant give every hour's totals.  The few
+      pairs with absurd prices are listed for each hour they count in.
     * Age: whole days since the variant's first prediction.
 
     Only tables with one row per (variant, hour) are sorted, so the work on
@@ -269,11 +272,19 @@ def decision_replay(predictions: DataFrame, feedback: DataFrame, first, last, st
     figures = pairs.select(
         "variant", start.alias("h_on"), stop.alias("h_off"),
         F.lit(1).alias("rows"), F.when(rated.isNotNull(), 1).otherwise(0).alias("scored"),
-        F.coalesce(rated, F.lit(0.0)).cast(EXACT).alias("score_sum"),
+        F.coalesce(rated, F.lit(0.0)).alias("score_sum"),
         F.when(priced, 1).otherwise(0).alias("priced"),
-        F.coalesce(F.when(priced, F.abs(F.col("prediction") - F.col("feedback_value"))), F.lit(0.0))
-        .cast(EXACT).alias("err_sum")).where(F.col("h_on") < F.col("h_off"))
-    measures = ["rows", "scored", "score_sum", "priced", "err_sum"]
+        F.coalesce(F.when(priced, F.abs(F.col("prediction") - F.col("feedback_value"))), F.lit(0.0)).alias("err_sum"))
+    figures = figures.where(F.col("h_on") < F.col("h_off"))
+    measures, sums = ["rows", "scored", "score_sum", "priced", "err_sum"], ["score_sum", "err_sum"]
+    absurd = {m: F.abs(F.col(m)) >= EXACT_BELOW for m in sums}      # NaN is above every number
+    end = F.least(F.col("h_off") - F.expr(f"INTERVAL {step_hours} HOURS"), t1)
+    absurd_sums = (figures.where(absurd["score_sum"] | absurd["err_sum"]).withColumn("h_end", end)
+                   .where(F.col("h_on") <= F.col("h_end"))
+                   .withColumn("h", F.explode(F.sequence("h_on", "h_end", F.expr(f"INTERVAL {step_hours} HOURS"))))
+                   .groupBy(F.col("variant").alias("_av"), F.col("h").alias("_ah"))
+                   .agg(*[F.sum(F.when(absurd[m], F.col(m)).otherwise(0.0)).alias(f"absurd_{m}") for m in sums]))
+    figures = figures.withColumns({m: F.when(absurd[m], 0.0).otherwise(F.col(m)).cast(EXACT) for m in sums})
     on = figures.select("variant", F.col("h_on").alias("h"), *measures)
     off = figures.select("variant", F.col("h_off").alias("h"), *[(-F.col(m)).alias(m) for m in measures])
     marks = traffic.select("variant", "h", *[F.lit(0).cast(on.schema[m].dataType).alias(m) for m in measures])
@@ -281,12 +292,13 @@ def decision_replay(predictions: DataFrame, feedback: DataFrame, first, last, st
         *[F.sum(m).alias(m) for m in measures])
     running = Window.partitionBy("variant").orderBy("h").rowsBetween(Window.unboundedPreceding, 0)
     totals = deltas.select("variant", "h", *[F.sum(m).over(running).alias(m) for m in measures])
+    totals = totals.join(absurd_sums, (F.col("variant") == F.col("_av")) & (F.col("h") == F.col("_ah")), "left")
     has = F.col("rows") >= min_rows
+    whole = {m: F.col(m).cast("double") + F.coalesce(f"absurd_{m}", F.lit(0.0)) for m in sums}
     metrics = totals.select(
         "variant", "h", has.alias("has_result"),
-        F.when(has, F.when(F.col("scored") > 0, F.col("score_sum").cast("double") / F.col("scored")).otherwise(0.0))
-        .alias("rating"),
-        F.when(has & (F.col("priced") >= min_price_rows), F.col("err_sum").cast("double") / F.col("priced")).alias("mae"))
+        F.when(has, F.when(F.col("scored") > 0, whole["score_sum"] / F.col("scored")).otherwise(0.0)).alias("rating"),
+        F.when(has & (F.col("priced") >= min_price_rows), whole["err_sum"] / F.col("priced")).alias("mae"))
 
     first_seen = preds.groupBy("variant").agg(F.min("ts").alias("first_ts"))
 

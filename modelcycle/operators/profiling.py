@@ -25,9 +25,9 @@ def profile(df: DataFrame) -> DataFrame:
 
 
 def row_encoding(df: DataFrame):
-    """Text of a row that tells NULL from '' and keeps column positions."""
-    parts = [F.coalesce(F.concat(F.lit("v"), F.col(c).cast("string")), F.lit("n")) for c in df.columns]
-    return F.concat_ws("\u001f", *parts)
+    """Text of a row that no other row has: each value follows its length, and NULL has none."""
+    text = [F.col(f"`{c}`").cast("string") for c in df.columns]
+    return F.concat(*[F.coalesce(F.concat(F.length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in text])
 
 
 def fingerprint(df: DataFrame) -> DataFrame:

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import feedback as fb
 from ..operators import logs as lg
 from ..session import data_work_dir, materialize
 from ..sources.mirror import prediction_records
-from ..sources.sink import append_new, read_if_exists
+from ..sources.sink import append_new, in_values, read_if_exists
 from ..sources.tables import Tables
 
 PREDICTION_LOG = "prediction_log"
@@ -44,13 +47,48 @@ def dedupe_prediction_logs(spark: SparkSession, data_dir: str, table_path: str |
     return landed
 
 
+#: What tells two predictions apart, whatever their ids.
+_SAME = ["ts", "session_id", "variant"]
+
+
+def _same(rows: DataFrame, others: DataFrame) -> Column:
+    return reduce(and_, [rows[c].eqNullSafe(others[f"_{c}"]) for c in _SAME])
+
+
+def _marked(rows: DataFrame, *more: str) -> DataFrame:
+    return rows.select(*[F.col(c).alias(f"_{c}") for c in (*_SAME, *more)])
+
+
 def land(landed: DataFrame, table_path: str) -> None:
     """Append prediction rows to the date-partitioned log, skipping known ones.
 
     A backfilled row may hold an id that a later export gives to another
-    prediction, so a row is known only if its time, session and variant match too.
+    prediction.  The backfilled row then moves to a new id above all others.
     """
-    append_new(landed, table_path, ["id", "ts", "session_id", "variant"], partition_by=["date"])
+    existing = read_if_exists(landed.sparkSession, table_path)
+    if existing is not None:
+        others = _marked(landed, "id")
+        clashing = materialize(existing.join(others, (existing["id"] == others["_id"]) & ~_same(existing, others), "left_semi"))
+        days = [r.date for r in clashing.select("date").distinct().collect()]
+        if days:
+            top = existing.select("id").union(landed.select("id")).agg(F.max("id")).first()[0]
+            moved = lg.numbered(clashing.drop("id"), [*_SAME, "location", "prediction"], top)
+            old = _marked(clashing, "id")
+            whole = existing.where(in_values("date", days))
+            whole = whole.join(old, (whole["id"] == old["_id"]) & _same(whole, old), "left_anti").unionByName(moved)
+            (materialize(whole).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("date").parquet(table_path))
+    append_new(landed, table_path, ["id", *_SAME], partition_by=["date"])
+
+
+def land_backfilled(lost: DataFrame, table_path: str) -> None:
+    """Append predictions that only the mirror had, unless they landed before; their ids follow the highest one."""
+    top, existing = 0, read_if_exists(lost.sparkSession, table_path)
+    if existing is not None:
+        lost = lost.join(others := _marked(existing), _same(lost, others), "left_anti")
+        top = existing.agg(F.max("id")).first()[0] or 0
+    new = lg.numbered(lost.drop("id"), [*_SAME, "location", "sqft", "bhk", "bath", "prediction"], top)
+    append_new(materialize(new), table_path, ["id", *_SAME], partition_by=["date"])
 
 
 def backfill_predictions_from_mirror(spark: SparkSession, data_dir: str,
@@ -65,10 +103,10 @@ def backfill_predictions_from_mirror(spark: SparkSession, data_dir: str,
     """
     t = Tables(spark, data_dir)
     path = table_path or data_work_dir(spark, data_dir, PREDICTION_LOG)
-    landed = read_if_exists(spark, path)
     merged = materialize(lg.backfill_from_mirror(t.predictions(), t.log_lines()))
-    new = merged if landed is None else lg.backfill_from_mirror(t.predictions(), t.log_lines(), landed)
-    land(new.drop("backfilled").withColumn("date", lg.utc_date("ts")), path)
+    dated = merged.withColumn("date", lg.utc_date("ts"))
+    land(dated.where(~F.col("backfilled")).drop("backfilled"), path)
+    land_backfilled(dated.where("backfilled").drop("backfilled"), path)
     return merged
 
 
@@ -86,11 +124,12 @@ def attribute_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_feedback(spark: SparkSession, data_dir: str, accepted_path: str | None = None,
-                    quarantine_path: str | None = None) -> DataFrame:
+                    quarantine_path: str | None = None, counts_path: str | None = None) -> DataFrame:
     """Attributed feedback, accepted or quarantined with a reason.
 
     Accepted rows are appended to the feedback table and rejected ones to the
     quarantine table, both keyed by id and by default in the shared work folder.
+    The accepted rows counted by variant and type are written next to them.
     """
     t = Tables(spark, data_dir)
     out = materialize(fb.ingest(t.feedback(), t.predictions()))
@@ -98,6 +137,8 @@ def ingest_feedback(spark: SparkSession, data_dir: str, accepted_path: str | Non
                accepted_path or data_work_dir(spark, data_dir, "feedback"), ["id"])
     append_new(out.where(F.col("reject_reason").isNotNull()),
                quarantine_path or data_work_dir(spark, data_dir, "feedback_quarantine"), ["id"])
+    fb.feedback_counts(out, t.predictions()).write.mode("overwrite").parquet(
+        counts_path or data_work_dir(spark, data_dir, "feedback_counts"))
     return out
 
 

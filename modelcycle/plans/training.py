@@ -333,6 +333,16 @@ def save_model(model: PipelineModel, path: str, manifest: list[str], metadata: d
          .write.mode("overwrite").text(os.path.join(path, name)))
 
 
+def read_document(spark: SparkSession, path: str):
+    """The JSON document that a job wrote at ``path``, or None if there is none yet."""
+    try:
+        return json.loads(spark.read.text(path).first().value)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return None
+
+
 def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(os.path.join(path, "model"))
 
@@ -359,21 +369,17 @@ def search(spark: SparkSession, data_dir: str, save: bool = True, reuse: bool =
     p = prepare(spark, data_dir)
     key = search_key(p)
     memo = (id(spark), full_path(data_dir), key)
-    if reuse and memo in _SEARCH:
-        return _SEARCH[memo]
     root = registry_root(spark, data_dir)
     version = _next_version(spark, data_dir, "BO")
     path = os.path.join(root, "models", f"price_check_BO{version}")
     board_path = os.path.join(root, "search", key)
     if reuse:
-        try:
-            board = json.loads(spark.read.text(os.path.join(board_path, "leaderboard.json")).first().value)
-            saved = json.loads(spark.read.text(os.path.join(path, "metadata.json")).first().value)
-        except AnalysisException as err:
-            if "PATH_NOT_FOUND" not in str(err):
-                raise
-            saved = {}  # nothing saved yet for this input: search below
-        if saved.get("search") == key:  # another input's search may have saved its model since
+        saved = read_document(spark, os.path.join(path, "metadata.json")) or {}
+        current = saved.get("search") == key  # another input's search may have saved its model since
+        if memo in _SEARCH and (current or not _SEARCH[memo].model_path):
+            return _SEARCH[memo]
+        board = read_document(spark, os.path.join(board_path, "leaderboard.json")) if current else None
+        if board:
             result = SearchResult(board, next(r["family"] for r in board if r["is_best"]), load_model(path), path)
             _SEARCH[memo] = result
             return result

@@ -10,7 +10,8 @@ from functools import reduce
 from operator import and_
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
@@ -26,6 +27,12 @@ def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | N
         raise
 
 
+def in_values(column: str, values: list) -> Column:
+    """Whether a column has one of ``values``; a missing value is one like any other."""
+    known = F.col(column).isin([v for v in values if v is not None])
+    return known | F.col(column).isNull() if None in values else known
+
+
 def append_new(df: DataFrame, path: str, key_cols, partition_by=None) -> None:
     """Append the rows of ``df`` whose key is not yet in the table at ``path``.
 
@@ -38,12 +45,11 @@ def append_new(df: DataFrame, path: str, key_cols, partition_by=None) -> None:
     the write job succeeds, so a failed attempt leaves nothing behind and a
     rerun adds exactly what is missing.
     """
-    from pyspark.sql import functions as F
     existing = read_if_exists(df.sparkSession, path)
     if existing is not None and partition_by:
         part = partition_by[0]
         values = [r[0] for r in df.select(part).distinct().collect()]
-        existing = existing.where(F.col(part).isin(values))
+        existing = existing.where(in_values(part, values))
     new = df
     if existing is not None:  # a missing part of a key equals a missing one
         known = existing.select(*[F.col(c).alias(f"_known_{c}") for c in key_cols])
@@ -62,7 +68,6 @@ def overwrite_batch(df: DataFrame, path: str, batch_id: int, partition_by=()) ->
     replaces the partitions this batch writes, which makes a streaming
     ``foreachBatch`` sink exactly-once across restarts.
     """
-    from pyspark.sql import functions as F
     (df.withColumn("batch_id", F.lit(int(batch_id)))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by, "batch_id").parquet(path))

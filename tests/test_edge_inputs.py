@@ -13,7 +13,7 @@ from modelcycle.operators.drift import parsed_features
 from modelcycle.operators.features import as_array, fit_encoder
 from modelcycle.operators.logs import backfill_from_mirror, recent_records
 from modelcycle.operators.training import Setting, fit
-from modelcycle.plans.logs import land
+from modelcycle.plans.logs import land, land_backfilled
 from modelcycle.sources.mirror import prediction_records
 
 # Made-up lines: only the first two are one JSON object each.
@@ -45,18 +45,22 @@ def test_two_exports_keep_every_prediction_and_add_a_mirror_record_once(spark, t
     day = dt.datetime(2026, 11, 1)
     schema = ("id long, ts timestamp, variant string, location string, sqft double, bhk int, bath int, prediction double, "
               "prediction_time_ms double, session_id string, user_ip string")
-    row = lambda i, session: (i, day, "v", "x", 1.0, 1, 1, 1.0, None, session, None)
+    row = lambda i, session, ts=day: (i, ts, "v", "x", 1.0, 1, 1, 1.0, None, session, None)
     lines = spark.createDataFrame([("m/predictions.jsonl", 1, '{"ts":"2026-11-01 10:00:00","variant":"v","session_id":"lost","db_error":"down"}'),
                                    ("m/predictions.jsonl", 2, '{"variant":"v","session_id":"timeless","db_error":"down"}')],
                                   "file string, line_no long, line string")
     path, sizes = str(tmp_path / "log"), []
-    for export in ([row(1, "a"), row(2, None)], [row(1, "a"), row(2, None), row(3, "late")]) * 2:
-        target = spark.read.parquet(path) if sizes else None
-        merged = backfill_from_mirror(spark.createDataFrame(export, schema), lines, target)
-        land(merged.drop("backfilled").withColumn("date", F.to_date("ts")), path)
-        sizes.append(spark.read.parquet(path).count())
-    assert sizes == [4, 5, 5, 5]
-    assert {r.session_id for r in spark.read.parquet(path).collect()} == {"a", None, "lost", "timeless", "late"}
+    exports = [row(1, "a"), row(2, None), row(9, "no time", None)]
+    for export in (exports, [*exports, row(10, "late"), row(11, "later")]) * 2:  # the later rows take the ids of backfilled ones
+        merged = backfill_from_mirror(spark.createDataFrame(export, schema), lines).withColumn("date", F.to_date("ts"))
+        land(merged.where("not backfilled").drop("backfilled"), path)
+        land_backfilled(merged.where("backfilled").drop("backfilled"), path)
+        rows = spark.read.parquet(path).collect()
+        assert len({r.id for r in rows}) == len(rows)
+        sizes.append(len(rows))
+    assert sizes == [5, 7, 7, 7]
+    ids = {r.session_id: r.id for r in rows}
+    assert set(ids) == {"a", None, "no time", "lost", "timeless", "late", "later"} and (ids["late"], ids["later"]) == (10, 11)
 
 
 @pytest.mark.parametrize("unused", [0, 5_000])
