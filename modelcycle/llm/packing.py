@@ -76,8 +76,17 @@ class Index:
         self.of_doc = np.searchsorted(owner, np.arange(len(docs) + 1))
         self.terms, self.lengths = terms, lengths
         order = np.argsort(terms, kind="stable")
-        self.owner, self.weights = owner[order], weights[order]
-        self.of_term = np.searchsorted(terms[order], np.arange(size + 1))
+        terms, owner, weights = terms[order], owner[order], weights[order]
+        # Terms of every fourth document or more have a full row of weights, which takes less work than their postings.
+        common = np.flatnonzero(np.bincount(terms, minlength=size) * 4 >= len(docs))
+        self.row = np.full(size, -1)
+        self.row[common] = np.arange(len(common))
+        dense = self.row[terms] >= 0
+        self.table = np.zeros((len(common), len(docs)), np.float32)
+        self.table[self.row[terms[dense]], owner[dense]] = weights[dense]
+        self.columns = np.arange(len(docs))  # the document of each column of the table
+        self.owner, self.weights = owner[~dense], weights[~dense]
+        self.of_term = np.searchsorted(terms[~dense], np.arange(size + 1))
         self.unused = np.ones(len(docs), bool)
         self.held = len(docs)
 
@@ -91,10 +100,20 @@ class Index:
             keep = self.unused[self.owner]
             self.of_term = np.append(0, np.cumsum(keep))[self.of_term]
             self.owner, self.weights, self.held = self.owner[keep], self.weights[keep], len(unused)
+            keep = self.unused[self.columns]
+            self.table, self.columns = np.ascontiguousarray(self.table[:, keep]), self.columns[keep]
         terms = self.terms[self.of_doc[doc]:self.of_doc[doc + 1]]
+        rows = self.row[terms]
+        asked = np.zeros(len(self.table), np.float32)
+        asked[rows[rows >= 0]] = 1
+        terms = terms[rows < 0]
         spans = [slice(a, b) for a, b in zip(self.of_term[terms].tolist(), self.of_term[terms + 1].tolist(), strict=True)]
-        scores = np.bincount(np.concatenate([self.owner[s] for s in spans]),
-                             np.concatenate([self.weights[s] for s in spans]), len(self.unused))[unused]
+        scores = np.zeros(len(self.unused))
+        if spans:
+            scores += np.bincount(np.concatenate([self.owner[s] for s in spans]),
+                                  np.concatenate([self.weights[s] for s in spans]), len(self.unused))
+        scores[self.columns] += asked @ self.table
+        scores = scores[unused]
         if len(unused) > FIRST:
             best = scores >= np.partition(scores, -FIRST)[-FIRST]
             if self.lengths[unused[best]].sum() >= room:

@@ -57,7 +57,7 @@ class _Words(dict):
             raise _SpaceRun
         if len(word) > _LONG_WORD or len(word.split()) > 1:  # seldom seen again
             return b"".join(self._encode_lines(f" {word}"))
-        ids = self[word] = self._encode(f" {word}")
+        ids = self[word] = self._encode(word)
         return ids
 
 
@@ -70,6 +70,7 @@ class Encoder:
 
     def __init__(self, spec: str):
         self.library = Tokenizer.from_str(spec)
+        self._tokenize = self.library.model.tokenize
         conf = json.loads(spec)
         self.vocabulary = self.library.get_vocab_size()
         self.special = [x["content"] for x in conf["added_tokens"]]
@@ -85,8 +86,16 @@ class Encoder:
         # What all special tokens begin with is seldom in a text, so one search rules most texts out.
         self._special_start = os.path.commonprefix(self.special)
         self._stretches: dict[str, bytes] = {}
-        self._words = _Words(self._ids, self._in_stretches)
+        self._words = _Words(self._word_ids, self._in_stretches)
         self._pieces: dict[str, bytes] = {}
+        # How the piece of a word of letters begins after a space; None if such words may have to be split.
+        self._gap = None
+        if self._split is not None and not any(x.isalpha() for x in self.special):
+            before, _, _ = pattern.partition(r"|[\p{L}]+|")
+            if pattern == _BYTE_LEVEL:
+                self._gap = self._bytes[0x20]
+            elif before != pattern and all(x.startswith("'") for x in before.split("|")):
+                self._gap = ""
 
     @classmethod
     def of(cls, spec: str) -> Encoder:
@@ -105,15 +114,33 @@ class Encoder:
             return [x.replace(" ", self._bytes[0x20]) for x in found]
         return [x.encode().decode("latin-1").translate(self._bytes) for x in found]
 
+    def _piece_ids(self, piece: str) -> bytes:
+        found = self._pieces.get(piece)
+        if found is None:
+            ids = [t.id for t in self._tokenize(piece)]
+            found = self._pieces[piece] = struct.pack(f"<{len(ids)}I", *ids)
+        return found
+
     def _ids(self, stretch: str) -> bytes:
         pieces = self.pieces(stretch)
         if pieces is None:
             return np.array(self.library.encode(stretch, add_special_tokens=False).ids, "<u4").tobytes()
-        for x in pieces:
-            if x not in self._pieces:
-                ids = [t.id for t in self.library.model.tokenize(x)]
-                self._pieces[x] = struct.pack(f"<{len(ids)}I", *ids)
-        return b"".join([self._pieces[x] for x in pieces])
+        return b"".join(map(self._piece_ids, pieces))
+
+    def _word_ids(self, word: str) -> bytes:
+        """The ids of a word with a space before it.  Most are letters, perhaps with a comma or full stop, and need no search."""
+        letters, stop = (word[:-1], word[-1]) if word[-1] in ",." else (word, "")
+        low = letters.lower() if self._lower else letters
+        if self._gap is None or not low.isalpha() or not (letters.isascii() or _PLAIN.fullmatch(letters)):
+            return self._ids(f" {word}")
+        if stop:
+            return self._words[low] + self._piece_ids(stop)
+        if low != letters:
+            return self._words[low]
+        if not letters.isascii():
+            letters = letters.encode().decode("latin-1").translate(self._bytes)
+        ids = [t.id for t in self._tokenize(self._gap + letters)]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _in_stretches(self, text: str) -> list[bytes]:
         known, out = self._stretches, []
