@@ -12,7 +12,9 @@ window over the location would instead sort a busy location in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,67 +61,111 @@ def priced_rows(raw: DataFrame, min_bhk: int = 2) -> DataFrame:
             .where(F.col("bhk") >= min_bhk))
 
 
-def location_sigma_flags(rows: DataFrame) -> DataFrame:
+def _matches(rows: DataFrame, stats: DataFrame, **columns: str) -> Column:
+    """Whether the statistics' columns (the names) equal the rows' columns (the values); NULL equals NULL."""
+    return reduce(and_, [rows[theirs].eqNullSafe(stats[name]) for name, theirs in columns.items()])
+
+
+def _group(by: Sequence[str]) -> tuple[list[Column], dict[str, str]]:
+    """The columns that keep files apart in a statistics table, and how they match the rows' columns."""
+    return [F.col(c).alias(f"_by_{c}") for c in by], {f"_by_{c}": c for c in by}
+
+
+def location_sigma_flags(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Flag rows within one population standard deviation of their location's mean.
 
+    Rows that differ in a column of ``by`` share no statistics.
+
     ``kept`` when ``-1 < round(z, 9) <= 1``; the rounding settles rows that
     sit on a bound up to floating-point noise (in a two-row group the lower
     row goes and the higher stays).  Single-row and constant groups have no
     z and keep nothing.
     """
-    stats = rows.groupBy("location").agg(F.avg("ppsf").alias("loc_mean"),
-                                         F.stddev_pop("ppsf").alias("loc_sd"))
+    groups, same = _group(by)
+    stats = rows.groupBy(F.col("location").alias("_loc"), *groups).agg(
+        F.avg("ppsf").alias("loc_mean"), F.stddev_pop("ppsf").alias("loc_sd"))
     z = F.when(F.col("loc_sd") != 0, (F.col("ppsf") - F.col("loc_mean")) / F.col("loc_sd"))
     rz = round_half_away(F.col("z"), 9)
-    stats = stats.withColumnRenamed("location", "_loc")
-    return (join_stats(rows, stats, rows["location"].eqNullSafe(stats["_loc"]))
-            .drop("_loc")
+    return (join_stats(rows, stats, _matches(rows, stats, _loc="location", **same))
+            .drop("_loc", *same)
             .withColumn("z", z)
             .withColumn("kept", F.coalesce((rz > -1) & (rz <= 1), F.lit(False))))
 
 
-def lower_tier_flags(rows: DataFrame) -> DataFrame:
+def lower_tier_flags(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Flag rows priced below the mean of the next-smaller bedroom tier of their location.
 
     Tier statistics are taken once, before any row is dropped.  The tier
     ``bhk - 1`` is a reference only with more than ``TIER_MIN_ROWS`` rows; a
     missing tier does not fall back to ``bhk - 2``.
     """
-    tiers = rows.groupBy("location", "bhk").agg(F.avg("ppsf").alias("_tier_mean"),
-                                                F.count(F.lit(1)).alias("lower_count"))
-    lower = tiers.select(F.col("location").alias("_loc"), (F.col("bhk") + 1).alias("_bhk"),
+    groups, same = _group(by)
+    tiers = rows.groupBy("location", "bhk", *groups).agg(F.avg("ppsf").alias("_tier_mean"),
+                                                         F.count(F.lit(1)).alias("lower_count"))
+    lower = tiers.select(F.col("location").alias("_loc"), (F.col("bhk") + 1).alias("_bhk"), *same,
                          F.when(F.col("lower_count") > TIER_MIN_ROWS, F.col("_tier_mean"))
                          .alias("lower_mean"), "lower_count")
-    cond = rows["location"].eqNullSafe(lower["_loc"]) & (rows["bhk"] == lower["_bhk"])
-    return (join_stats(rows, lower, cond).drop("_loc", "_bhk")
+    return (join_stats(rows, lower, _matches(rows, lower, _loc="location", _bhk="bhk", **same)).drop("_loc", "_bhk", *same)
             .withColumn("dropped", F.coalesce(F.col("ppsf") < F.col("lower_mean"), F.lit(False))))
 
 
-def rare_location_buckets(rows: DataFrame) -> DataFrame:
+def rare_location_buckets(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per stripped location: its row count and the name it keeps (or ``other``)."""
-    counts = rows.groupBy(strip_ws("location").alias("location")).agg(
+    counts = rows.groupBy(*by, strip_ws("location").alias("location")).agg(
         F.count(F.lit(1)).alias("rows"))
     bucket = F.when(F.col("rows") <= RARE_LOCATION_MAX_ROWS, F.lit(OTHER)).otherwise(F.col("location"))
-    return counts.select("location", "rows", bucket.alias("bucket"))
+    return counts.select(*by, "location", "rows", bucket.alias("bucket"))
 
 
-def kept_by_sigma(raw: DataFrame) -> DataFrame:
-    return location_sigma_flags(priced_rows(raw)).where("kept").drop(
+def kept_by_sigma(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return location_sigma_flags(priced_rows(raw), by).where("kept").drop(
         "loc_mean", "loc_sd", "z", "kept")
 
 
-def kept_by_tier(raw: DataFrame) -> DataFrame:
-    return lower_tier_flags(kept_by_sigma(raw)).where(~F.col("dropped")).drop(
+def kept_by_tier(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return lower_tier_flags(kept_by_sigma(raw, by), by).where(~F.col("dropped")).drop(
         "lower_mean", "lower_count", "dropped")
 
 
-def clean(raw: DataFrame) -> DataFrame:
+def clean(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The cleaned listings: ``listing_id, location, total_sqft, bath, price, bhk``.
 
-    ``raw`` should hold one version of the listings; repeated lines all count.
+    ``raw`` should hold one version of the listings, or several that a column
+    of ``by`` tells apart; each is then cleaned on its own, and the columns of
+    ``by`` come first.  Repeated lines all count.  Lines without a
+    ``listing_id`` column have none in the result.
     """
-    rows = kept_by_tier(raw).withColumn("location", strip_ws("location"))
-    buckets = rare_location_buckets(rows).select(F.col("location").alias("_loc"), "bucket")
-    out = join_stats(rows, buckets, rows["location"].eqNullSafe(buckets["_loc"]))
-    return out.select("listing_id", F.col("bucket").alias("location"),
+    rows = kept_by_tier(raw, by).withColumn("location", strip_ws("location"))
+    groups, same = _group(by)
+    buckets = rare_location_buckets(rows, by).select(F.col("location").alias("_loc"), "bucket", *groups)
+    out = join_stats(rows, buckets, _matches(rows, buckets, _loc="location", **same))
+    return out.select(*by, *[c for c in ("listing_id",) if c in raw.columns], F.col("bucket").alias("location"),
                       F.col("area").alias("total_sqft"), "bath", "price", "bhk")
+
+
+# What each cleaning step looks at, in order.
+STEPS = ("missing", "size", "area", "bedrooms", "location_outlier", "tier_outlier")
+
+
+def step_report(raw: DataFrame, by: str, min_bhk: int = 2) -> DataFrame:
+    """How many lines reach each cleaning step and how many it drops, for each value of ``by``.
+
+    A line counts as dropped at the first step that drops it.  Every value of
+    ``by`` has a row for each of ``STEPS``, dropped lines or not.
+    """
+    parsed = parse_fields(raw)
+    missing = reduce(or_, [_missing(raw, c) for c in raw.columns])
+    first = (F.when(missing, 1).when(F.col("bhk").isNull(), 2)
+             .when(F.col("area").isNull() | (F.col("area") == 0), 3).when(F.col("bhk") < min_bhk, 4))
+    sigma = location_sigma_flags(priced_rows(raw, min_bhk), [by])
+    tier = lower_tier_flags(sigma.where("kept").drop("loc_mean", "loc_sd", "z", "kept"), [by])
+    none = F.lit(None).cast("int")
+    dropped = (parsed.select(by, first.alias("position"), F.lit(1).alias("line"))
+               .union(sigma.select(by, F.when(~F.col("kept"), 5).otherwise(none), F.lit(0)))
+               .union(tier.select(by, F.when(F.col("dropped"), 6).otherwise(none), F.lit(0))))
+    counts = dropped.groupBy(by).agg(F.sum("line").alias("lines"), F.array(
+        *[F.count_if(F.col("position") == i + 1) for i in range(len(STEPS))]).alias("drops"))
+    before = lambda i: F.col("lines") - sum([F.col("drops")[j] for j in range(i)], F.lit(0))
+    rows = F.array(*[F.struct(F.lit(i + 1).alias("position"), F.lit(step).alias("step"), before(i).alias("lines_in"),
+                              F.col("drops")[i].alias("dropped"), before(i + 1).alias("kept")) for i, step in enumerate(STEPS)])
+    return counts.select(by, F.inline(rows))

@@ -30,6 +30,13 @@ def recent_records(lines: DataFrame, kind: str = "predictions", n: int = 100) ->
     return top.orderBy("ts", "file", "line_no")
 
 
+def last_of_each_file(lines: DataFrame, kind: str = "predictions", n: int = 10) -> DataFrame:
+    """The last ``n`` valid records of every log file by their place in it: ``file, line_no, ts, record``."""
+    latest = Window.partitionBy("file").orderBy(F.desc("line_no"))
+    last = valid_records(lines, kind).withColumn("_r", F.row_number().over(latest)).where(F.col("_r") <= n)
+    return last.select("file", "line_no", "ts", "record")
+
+
 def numbered(df: DataFrame, order: list[str], start: Column | int, bucket_seconds: int = HOUR) -> DataFrame:
     """Add ``id``: consecutive numbers from ``start + 1`` in ``order`` (first column a timestamp).
 

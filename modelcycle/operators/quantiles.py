@@ -10,8 +10,9 @@ statistics at position ``q * (n - 1)``) is found in two passes:
 2. Only the rows of those buckets are read again, counted per distinct
    value, and the value at each rank is picked.
 
-Every sort runs over bucket counts or over the distinct values of one
-bucket, never over a group's rows.
+Every sort runs over bucket counts or over a range of a bucket's distinct
+values, never over a group's rows, so a task stays small even where most
+values of a busy group lie close together.
 """
 
 from __future__ import annotations
@@ -20,6 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from .joins import join_stats
+from .ranking import totals_before
+
 BUCKETS_PER_OCTAVE = 64
 _OFFSET = 1_000_000
 
@@ -71,16 +75,12 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, qs) -> DataFrame
     wanted = located.select(*keys, "_b").distinct()
     rows = base.join(wanted, [*keys, "_b"], "left_semi")
     vals = rows.groupBy(*keys, "_b", "_v").agg(F.count(F.lit(1)).alias("_n"))
-    wv = Window.partitionBy(*keys, "_b").orderBy("_v")
-    vals = vals.withColumn("_start", F.sum("_n").over(wv.rowsBetween(Window.unboundedPreceding, 0))
-                           - F.col("_n"))
-    vmarks = (vals.select(*keys, "_b", F.col("_start").alias("_at"), F.lit(0).alias("_kind"), "_v",
-                          F.lit(None).cast("double").alias("q"), F.lit(None).cast("string").alias("_side"))
-              .unionByName(located.select(*keys, "_b", F.col("_rin").alias("_at"), F.lit(1).alias("_kind"),
-                                          F.lit(None).cast("double").alias("_v"), "q", "_side")))
-    w3 = (Window.partitionBy(*keys, "_b").orderBy("_at", "_kind").rowsBetween(Window.unboundedPreceding, 0))
-    picked = (vmarks.withColumn("_val", F.last("_v", ignorenulls=True).over(w3))
-              .where(F.col("_kind") == 1).select(*keys, "q", "_side", "_val"))
+    vals = totals_before(vals, [*keys, "_b"], ["_v"], "_n", "_start")
+    places = located.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate([*keys, "_b"])], "q", "_side", "_rin")
+    holds = (F.col("_start") <= F.col("_rin")) & (F.col("_rin") < F.col("_start") + F.col("_n"))
+    for i, k in enumerate([*keys, "_b"]):
+        holds = holds & (F.col(k) == F.col(f"_k{i}"))
+    picked = join_stats(vals, places, holds, "inner").select(*keys, "q", "_side", F.col("_v").alias("_val"))
     sides = picked.groupBy(*keys, "q").agg(
         F.max(F.when(F.col("_side") == "lo", F.col("_val"))).alias("_vlo"),
         F.max(F.when(F.col("_side") == "hi", F.col("_val"))).alias("_vhi"))

@@ -13,12 +13,13 @@ from pyspark.sql.window import Window
 
 from ..functions.numeric import round_half_away
 from ..functions.text import strip_ws
-from ..functions.timecol import utc_date
+from ..functions.timecol import seconds_between, utc_date
 from ..session import materialize
 from ..sources.tables import once_per_id
 from .joins import join_stats
 from .logjoin import all_labels, in_window, join_feedback, label_frame, not_after
 from .quantiles import quantile_columns
+from .ranking import totals_before
 
 LATENCY = "prediction_time_ms"
 
@@ -181,6 +182,44 @@ def residual_diagnostics(predictions: DataFrame, feedback: DataFrame) -> DataFra
         (F.col("actual") - F.col("predicted")).alias("residual"), "actual_min", "actual_max")
 
 
+def residual_plot_bins(predictions: DataFrame, feedback: DataFrame, bins: int = 50) -> DataFrame:
+    """Price errors in ``bins`` of equal count along the predicted price, for plots of bounded size.
+
+    Each variant's pairs are numbered by (predicted, feedback id); bins of a
+    variant differ by one pair at most.  A variant with fewer pairs has one
+    bin for each.
+    """
+    pairs = price_pairs(predictions, feedback).where(~F.isnan("actual") & ~F.isnan("predicted"))
+    pairs = pairs.withColumn("residual", F.col("actual") - F.col("predicted"))
+    ranked = totals_before(pairs, ["variant"], ["predicted", "feedback_id"], name="place")
+    counts = ranked.groupBy("variant").agg(F.count(F.lit(1)).alias("_pairs"))
+    placed = join_stats(ranked, counts, "variant", "inner")
+    return placed.groupBy("variant", F.expr(f"cast(place * {int(bins)} div _pairs as int)").alias("bin")).agg(
+        F.count(F.lit(1)).alias("rows"), F.min("predicted").alias("min_predicted"), F.max("predicted").alias("max_predicted"),
+        F.avg("predicted").alias("mean_predicted"), F.avg("actual").alias("mean_actual"),
+        F.avg("residual").alias("mean_residual"), F.min("residual").alias("min_residual"), F.max("residual").alias("max_residual"))
+
+
+def feedback_latency(predictions: DataFrame, feedback: DataFrame) -> DataFrame:
+    """How long after its prediction feedback arrives, per variant and feedback type, in seconds.
+
+    Feedback that names no logged prediction is left out; types count as
+    they were sent, and a missing one is a type of its own.
+    """
+    rows = join_feedback(feedback.select("id", "prediction_id", "feedback_type", "feedback_ts"), predictions, ["variant", "ts"])
+    # Groups are joined by key, which NULL never equals.
+    kind = F.coalesce(F.concat(F.lit("="), "feedback_type"), F.lit(""))
+    rows = materialize(rows.select("variant", kind.alias("kind"), seconds_between(F.col("feedback_ts"), F.col("ts")).alias("delay")))
+    within = lambda days: F.avg(F.when(F.col("delay") <= days * 86400, 1.0).otherwise(0.0)).alias(f"within_{days}d")
+    groups = rows.groupBy("variant", "kind").agg(
+        F.count(F.lit(1)).alias("rows"), F.min("delay").alias("min_s"), F.max("delay").alias("max_s"), within(1), within(7))
+    names = ["median_s", "p95_s", "p99_s"]
+    found = quantile_columns(rows, ["variant", "kind"], "delay", (0.5, 0.95, 0.99), names)
+    kind = F.when(F.col("kind") != "", F.substring("kind", 2, 1 << 30))
+    return groups.join(found, ["variant", "kind"]).select(
+        "variant", kind.alias("feedback_type"), "rows", "min_s", *names, "max_s", "within_1d", "within_7d")
+
+
 def location_error_report(predictions: DataFrame, feedback: DataFrame) -> DataFrame:
     """Per (variant, normalised place): price error and verdict counts."""
     fb = feedback.select("id", "prediction_id", "feedback_type", "feedback_value")

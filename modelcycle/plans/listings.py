@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import cleaning as cl
 from ..operators import versions as vs
 from ..session import data_work_dir, materialize
-from ..sources.csvio import write_csv
+from ..sources.csvio import read_listing_csv, write_csv
 from ..sources.tables import Tables
 
 RAW_KEY_PATTERN = r"^data/raw/train_V([0-9]+)\.csv$"
@@ -80,6 +80,26 @@ def clean_listings(spark: SparkSession, data_dir: str, source_key: str | None =
     return out
 
 
+def preprocess_csv_files(spark: SparkSession, files: str | list[str], output_dir: str) -> DataFrame:
+    """Raw listing files cleaned straight from CSV, each on its own, as a training run begins.
+
+    ``files`` are the paths of one or more CSV files or folders of them.  Every
+    file replaces the cleaned CSV of its name below ``output_dir``.  Returns the
+    cleaned lines with the ``source_key`` of their file.
+    """
+    raw = read_listing_csv(spark, files)
+    out = materialize(cl.clean(raw, by=["source_key"]))
+    for row in raw.select("source_key").distinct().collect():  # a file without any clean line has an output, too
+        name = row.source_key.rpartition("/")[2]
+        write_csv(out.where(F.col("source_key") == row.source_key).drop("source_key"), f"{output_dir.rstrip('/')}/{name}")
+    return out
+
+
+def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each cleaning step drops from every raw listing file."""
+    return cl.step_report(Tables(spark, data_dir).raw_listings(), by="source_key")
+
+
 def latest_dataset_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest training file in the storage key listing."""
     return vs.latest_dataset_version(Tables(spark, data_dir).object_keys())

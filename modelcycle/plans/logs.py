@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ..operators import feedback as fb
 from ..operators import logs as lg
 from ..session import data_work_dir, materialize
-from ..sources.mirror import prediction_records
+from ..sources.mirror import numbered_lines, prediction_records
 from ..sources.sink import append_new, in_values, read_if_exists
 from ..sources.tables import Tables
 
@@ -35,6 +35,11 @@ def recent_logs(spark: SparkSession, data_dir: str, kind: str = "predictions", n
     return lg.recent_records(Tables(spark, data_dir).log_lines(), kind, n)
 
 
+def tail_log_files(spark: SparkSession, root: str, kind: str = "predictions", n: int = 10) -> DataFrame:
+    """The last ``n`` valid records of every ``{kind}.jsonl`` file below ``root``, read from the files in place."""
+    return lg.last_of_each_file(numbered_lines(spark, root, f"{kind}.jsonl"), kind, n)
+
+
 def dedupe_prediction_logs(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """The exported prediction log with one row per id and its UTC date.
 

@@ -80,6 +80,18 @@ def residual_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.residual_diagnostics(t.predictions(), t.feedback())
 
 
+def residual_plot_bins(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
+    """Price errors in bins of equal count along the predicted price, per variant."""
+    t = Tables(spark, data_dir)
+    return rp.residual_plot_bins(t.predictions(), t.feedback(), bins)
+
+
+def feedback_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time from a prediction to its feedback, per variant and feedback type."""
+    t = Tables(spark, data_dir)
+    return rp.feedback_latency(t.predictions(), t.feedback())
+
+
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per user session: predictions, time span, models and feedback."""
     t = Tables(spark, data_dir)
@@ -243,3 +255,29 @@ a AS (SELECT CAST(timezone('UTC', ts) AS DATE) AS day,
              count(*) AS requests FROM p GROUP BY 1, 2)
 SELECT day, place, requests, requests / sum(requests) OVER (PARTITION BY day) AS day_share FROM a
 """
+
+
+FEEDBACK_LATENCY_SQL = """
+WITH p AS (SELECT DISTINCT id, variant, ts FROM prediction_logs),
+f AS (SELECT DISTINCT id, prediction_id, feedback_type, feedback_ts FROM user_feedback),
+d AS (SELECT p.variant, f.feedback_type, epoch_us(f.feedback_ts) / 1e6 - epoch_us(p.ts) / 1e6 AS s
+      FROM f JOIN p ON p.id = f.prediction_id)
+SELECT variant, feedback_type, count(*) AS rows, min(s) AS min_s, quantile_cont(s, 0.5) AS median_s,
+       quantile_cont(s, 0.95) AS p95_s, quantile_cont(s, 0.99) AS p99_s, max(s) AS max_s,
+       avg(CASE WHEN s <= 86400 THEN 1.0 ELSE 0.0 END) AS within_1d,
+       avg(CASE WHEN s <= 604800 THEN 1.0 ELSE 0.0 END) AS within_7d
+FROM d GROUP BY ALL
+"""
+
+RESIDUAL_PLOT_BINS_SQL = """
+WITH p AS (SELECT DISTINCT id, variant, prediction FROM prediction_logs),
+f AS (SELECT DISTINCT id, prediction_id, feedback_value FROM user_feedback WHERE feedback_type = 'actual_price'),
+d AS (SELECT p.variant, f.id, p.prediction AS x, f.feedback_value AS y FROM f JOIN p ON p.id = f.prediction_id
+      WHERE f.feedback_value IS NOT NULL AND p.prediction IS NOT NULL
+            AND NOT isnan(f.feedback_value) AND NOT isnan(p.prediction)),
+r AS (SELECT *, CAST((row_number() OVER (PARTITION BY variant ORDER BY x, id) - 1) * 50
+                     // count(*) OVER (PARTITION BY variant) AS INTEGER) AS bin FROM d)
+SELECT variant, bin, count(*) AS rows, min(x) AS min_predicted, max(x) AS max_predicted, avg(x) AS mean_predicted,
+       avg(y) AS mean_actual, avg(y - x) AS mean_residual, min(y - x) AS min_residual, max(y - x) AS max_residual
+FROM r GROUP BY variant, bin
+"""

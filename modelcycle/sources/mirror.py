@@ -7,11 +7,17 @@ truncated, stray text) is kept aside with its file and line number.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+from urllib.parse import urlparse
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ..functions.text import strip_ws
 from ..functions.timecol import text_as_utc
+from ..operators.joins import join_stats
 
 PREDICTION_FIELDS = (
     "ts STRING, variant STRING, location STRING, sqft STRING, bhk STRING, bath STRING, "
@@ -71,30 +77,45 @@ def valid_records(lines: DataFrame, kind: str) -> DataFrame:
         j["db_error"].alias("db_error"), F.col("line").alias("record"))
 
 
-def scan_json_log(spark, path: str, kind: str = "predictions") -> tuple[DataFrame, DataFrame]:
-    """``(records, malformed)`` read straight from JSON-line files under ``path``.
+def numbered_lines(spark: SparkSession, root: str, ending: str = ".jsonl") -> DataFrame:
+    """``file, line_no, line`` of all text files below ``root`` with this ending.
 
-    Files are read as text lines with their file name and each line is
-    parsed as the mirror table's lines are (complete JSON objects only;
-    anything else goes to ``malformed``).  Line numbers are not known when
-    files are split across tasks, so ``line_no`` is NULL.  A path with no
-    files gives two empty frames.
+    ``file`` is the path below ``root``, and lines count from 1.  A folder with
+    the ending is one file, if a job wrote it as one part.  A large file
+    is read by several tasks: each numbers the lines of its blocks, and the
+    lines of earlier blocks are then added.  Without any file there are no rows.
     """
     try:
-        text = spark.read.text(path)
-        text.schema
-    except Exception as err:
+        text = spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(root)
+    except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err):
             raise
-        text = spark.createDataFrame([], "value STRING")
-    lines = text.select(F.input_file_name().alias("file"), F.lit(None).cast("bigint").alias("line_no"),
-                        F.col("value").alias("line"))
+        return spark.createDataFrame([], "file string, line_no bigint, line string")
+    folder = urlparse(root).path.rstrip("/") + "/"
+    below = F.substr(F.col("_metadata.file_path"), F.locate(folder, F.col("_metadata.file_path")) + len(folder))
+    path = F.regexp_extract(below, rf"^(.*{re.escape(ending)})(/[^/]*)?$", 1)
+    lines = text.select(path.alias("path"), F.col("_metadata.file_block_start").alias("block"),
+                        F.monotonically_increasing_id().alias("nth"), F.col("value").alias("line"))
+    blocks = lines.groupBy("path", "block").agg(F.min("nth").alias("first"), F.count(F.lit(1)).alias("lines"))
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select(F.col("path").alias("_path"), F.col("block").alias("_block"), "first",
+                           F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("before"))
+    numbered = join_stats(lines, blocks, (F.col("path") == F.col("_path")) & (F.col("block") == F.col("_block")), "inner")
+    return numbered.where(F.col("path") != "").select(F.col("path").alias("file"), (F.col("nth") - F.col("first") + F.col("before") + 1).alias("line_no"), "line")
+
+
+def scan_json_log(spark: SparkSession, root: str, kind: str = "predictions") -> tuple[DataFrame, DataFrame]:
+    """``(records, malformed)`` read straight from the ``*<kind>.jsonl`` files below ``root``.
+
+    Lines are parsed as the mirror table's lines are: complete JSON objects
+    only, anything else goes to ``malformed`` with its file and line number.
+    A folder without such files gives two empty frames.
+    """
+    lines = numbered_lines(spark, root, f"{kind}.jsonl")
     if kind == "predictions":
         return prediction_records(lines)
-    fields = FEEDBACK_FIELDS
-    j, ok = parse_json_line(F.col("line"), fields)
-    parsed = lines.where(F.col("file").endswith(f"{kind}.jsonl")).select("file", "line_no", "line",
-                                                                          j.alias("j"), ok.alias("ok"))
+    j, ok = parse_json_line(F.col("line"), FEEDBACK_FIELDS)
+    parsed = lines.select("file", "line_no", "line", j.alias("j"), ok.alias("ok"))
     records = parsed.where("ok").select("file", "line_no", text_as_utc(F.col("j.ts")).alias("ts"),
                                         *[F.col(f"j.{c}").alias(c) for c in
                                           ("prediction_id", "feedback_type", "feedback_value",
