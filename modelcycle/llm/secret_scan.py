@@ -8,15 +8,16 @@ reads every text once more, for that rule only.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelcycle.llm.corpus import read
-from modelcycle.session import run_dir
+from modelcycle.session import data_work_dir
 
 _LEDGER = "blob binary, rule string, spans array<struct<start:int,end:int>>"
 
@@ -90,14 +91,33 @@ def find_secrets(docs: DataFrame, ledger: str, *, rules: Sequence[Rule] = RULES,
             .select("row.*", F.coalesce("secrets", F.array().cast(found.schema["secrets"].dataType)).alias("secrets")))
 
 
+def hidden(text: str, starts: Iterable[int], ends: Iterable[int], sign: str) -> str:
+    """``text`` with ``sign`` for each character of the spans, which are sorted by start and may overlap."""
+    parts, done = [], 0
+    for start, end in zip(starts, ends, strict=True):
+        if end > done:
+            start = max(start, done)
+            parts += [text[done:start], sign * (end - start)]
+            done = end
+    return "".join([*parts, text[done:]])
+
+
 def mask(text: Column, secrets: Column, sign: str = "*") -> Column:
     """The text with every character of a secret replaced, so that its length stays.  A missing text stays missing."""
-    return F.aggregate(secrets, text, lambda out, s: F.overlay(out, F.repeat(F.lit(sign), s["end"] - s["start"]), s["start"] + 1))
+
+    @F.pandas_udf("string")
+    def masked(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
+        return pd.Series([hidden(text, a, b, sign) if len(a) else text for text, a, b in zip(texts, starts, ends, strict=True)], dtype=object)
+
+    return masked(text, F.transform(secrets, lambda s: s["start"]), F.transform(secrets, lambda s: s["end"]))
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Secrets in every document: how many of each kind, where they are, and a digest to compare versions by."""
-    found = find_secrets(read(spark, data_dir, "documents"), run_dir(spark, "secrets"))
+    """Secrets in every document: how many of each kind, where they are, and a digest to compare versions by.
+
+    The ledger stays with what jobs keep about ``data_dir``, so that the next call scans new texts only.
+    """
+    found = find_secrets(read(spark, data_dir, "documents"), data_work_dir(spark, data_dir, "secret_ledger"))
     count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     places = F.array_join(F.transform("secrets", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(places, 256).alias("base_sha256"), places.alias("spans"))
