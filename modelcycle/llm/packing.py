@@ -104,15 +104,13 @@ class Index:
             self.table, self.columns = np.ascontiguousarray(self.table[:, keep]), self.columns[keep]
         terms = self.terms[self.of_doc[doc]:self.of_doc[doc + 1]]
         rows = self.row[terms]
-        asked = np.zeros(len(self.table), np.float32)
-        asked[rows[rows >= 0]] = 1
-        terms = terms[rows < 0]
+        common, terms = rows[rows >= 0], terms[rows < 0]
         spans = [slice(a, b) for a, b in zip(self.of_term[terms].tolist(), self.of_term[terms + 1].tolist(), strict=True)]
         scores = np.zeros(len(self.unused))
         if spans:
             scores += np.bincount(np.concatenate([self.owner[s] for s in spans]),
                                   np.concatenate([self.weights[s] for s in spans]), len(self.unused))
-        scores[self.columns] += asked @ self.table
+        scores[self.columns] += self.table[common].sum(axis=0)
         scores = scores[unused]
         if len(unused) > FIRST:
             best = scores >= np.partition(scores, -FIRST)[-FIRST]
