@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from modelcycle.operators import training as tr
-from modelcycle.operators.like_rows import WEIGHT, like_rows, steps
+from modelcycle.operators.like_rows import WEIGHT, LikeRows, like_rows, steps
+from modelcycle.plans import training as jobs
 
 
 @pytest.fixture(scope="module")
@@ -44,3 +48,18 @@ def test_tree_on_groups_equals_tree_on_rows(homes):
 def test_many_values_become_quantiles_with_the_greatest(spark):
     found = steps(spark.range(10_000).select(F.col("id").cast("double").alias("n")), "n")
     assert len(found) == 32 and found[-1] == 9999
+
+
+def test_search_fits_trees_on_summed_up_rows_and_saves_them(spark, sf001, tmp_path, monkeypatch):
+    monkeypatch.setattr(tr, "TREE_ROWS", 100)
+    p = replace(jobs.prepare(spark, sf001))
+    grid = (("decision_tree", [(("max_depth", d),) for d in (3, 5)]),
+            ("random_forest", [(("n_estimators", 5), ("max_depth", 5))]))
+    board, models = jobs.run_search(p, grid)
+    assert isinstance(p.tree_rows, LikeRows) and p.tree_rows.rows.agg(F.sum(WEIGHT)).first()[0] == p.train().count()
+    assert [r["family"] for r in board] == [family for family, _ in grid] and board[1]["params"]["numTrees"] == "5"
+    assert all(isinstance(model, PipelineModel) for model in models.values())
+    pipeline = PipelineModel(stages=p.encoder.stages + [models["random_forest"]])
+    jobs.save_model(pipeline, str(tmp_path), p.feature_names(), {})
+    total = [m.transform(p.clean).agg(F.sum("prediction")).first()[0] for m in (pipeline, jobs.load_model(str(tmp_path)))]
+    assert total[0] == pytest.approx(total[1]) and total[0] > 0
