@@ -45,6 +45,17 @@ def test_tree_on_groups_equals_tree_on_rows(homes):
     assert tr.evaluate(on_groups, homes) == pytest.approx(tr.evaluate(on_rows, homes))
 
 
+def test_groups_tell_the_error_of_every_row_behind_them(homes):
+    groups = _summed_up(homes, 60)
+    setting = tr.Setting("decision_tree", (("max_depth", 3),))
+    model = tr.fit(setting, groups)
+    found, on_rows = tr.squared_error(model, groups), tr.evaluate(model, homes)
+    assert found == pytest.approx({name: on_rows[name] for name in ("mse", "r2")})
+    held_out = [tr.evaluate(tr.fit(setting, groups.where(F.col("fold") != k)), homes.where(F.col("fold") == k))["mse"]
+                for k in range(3)]
+    assert tr.cross_validate([setting], groups) == [(setting, pytest.approx(sum(held_out) / 3))]
+
+
 def test_many_values_become_quantiles_with_the_greatest(spark):
     found = steps(spark.range(10_000).select(F.col("id").cast("double").alias("n")), "n")
     assert len(found) == 32 and found[-1] == 9999
