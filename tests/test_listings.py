@@ -28,6 +28,11 @@ def test_matches_check_sql(spark, request, folder, job, sql):
     assert_same(job(spark, data_dir), data_dir, sql)
 
 
+def test_later_steps_do_not_read_the_listings_again(spark, sf001):
+    raw = jobs.listing_version(spark, sf001)
+    assert raw.inputFiles() and not cl.clean(raw).inputFiles()
+
+
 @pytest.mark.parametrize("text, expected", [
     ("2100 - 2850", 2475.0), ("1200", 1200.0), ("34.46Sq. Meter", None), ("1-2-3", None),
     ("1-", None), ("1200d", None), ("nan", None), ("1e3", None), ("-5", -5.0), (None, None),

@@ -196,3 +196,12 @@ def test_saved_artifacts(spark, sf001):
     jobs.train_rotating_candidate(spark, sf001)
     runs = spark.read.parquet(os.path.join(jobs.registry_root(spark, sf001), "candidate_runs"))
     assert runs.where("week = 49").count() == 1
+
+
+def test_validation_scores_each_listing_once(spark, sf001, tmp_path, monkeypatch):
+    scored = []
+    residuals = jobs.residuals
+    monkeypatch.setattr(jobs, "residuals", lambda rows: scored.append(rows) or residuals(rows))
+    report = jobs.validate_model(spark, sf001, report_dir=str(tmp_path)).first()
+    assert scored[0].columns == ["price", "prediction"]  # written out; the model is not needed again
+    assert spark.read.json(str(tmp_path / "residuals")).count() == report.rows
