@@ -13,6 +13,7 @@ from modelcycle.operators.quantiles import exact_quantiles
 from modelcycle.operators.ranking import totals_before
 from modelcycle.plans import listings, logs, reports
 from modelcycle.sources.mirror import numbered_lines
+from modelcycle.sources.sink import append_new, overwrite_batch
 from modelcycle.sources.tables import Tables
 
 from .oracle import assert_same
@@ -110,3 +111,14 @@ def test_totals_and_quantiles_of_a_busy_group(spark):
     found = {(r.k, r.q): r.v for r in exact_quantiles(df, ["k"], "v", (0.5, 0.99)).collect()}
     for key in ("busy", "small"):
         assert [found[key, q] for q in (0.5, 0.99)] == pytest.approx(np.quantile(values[key], [0.5, 0.99]))
+
+
+@pytest.mark.parametrize("write", [
+    lambda rows, path: append_new(rows, path, ["id"], partition_by=["day"]),
+    lambda rows, path: overwrite_batch(rows, path, 0, ["day"]),
+])
+def test_each_partition_is_written_as_one_file(spark, tmp_path, write):
+    rows = spark.range(0, 300, 1, 6).withColumn("day", (F.col("id") % 3).cast("int"))
+    write(rows, str(tmp_path / "log"))
+    assert len(list((tmp_path / "log").rglob("part-*.parquet"))) == 3
+    assert spark.read.parquet(str(tmp_path / "log")).groupBy("day").count().orderBy("day").collect() == [(d, 100) for d in range(3)]

@@ -5,12 +5,16 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import functions as F
 
+from modelcycle import session
 from modelcycle.operators import experiments as ex
 from modelcycle.operators import registry as rg
 from modelcycle.operators import scoring as sc
 from modelcycle.plans import serving as jobs
+from modelcycle.plans.streams import stream_score_and_log
 from modelcycle.sources.tables import Tables
 
 UTC = dt.timezone.utc
@@ -110,3 +114,17 @@ def test_registry_state_rows(spark, sf001):
     assert sorted(r.version for r in by_role["CO"]) == [1, 2, 3, 4, 6]
     assert [r.label for r in by_role["BO"] if r.serving] == ["models/price_check_BO4/"]
     assert [r.version for r in by_role["CO"] if r.serving] == [6]
+
+
+@pytest.fixture
+def piece_scorer(monkeypatch):
+    """A model made up for the test, and few rows count as many."""
+    model = PipelineModel(stages=[SQLTransformer(statement="SELECT *, total_sqft / 10 AS prediction FROM __THIS__")])
+    monkeypatch.setattr(jobs, "serving_models", lambda *_: {sc.PRODUCTION: model, sc.CANDIDATE: model})
+    monkeypatch.setattr(session, "SPREAD_ROWS", 100)
+
+
+def test_streamed_requests_of_one_file_are_scored_by_many_tasks(spark, sf001, tmp_path, piece_scorer):
+    scored = stream_score_and_log(spark, sf001, str(tmp_path))
+    assert scored.count() == Tables(spark, sf001).score_requests().count()
+    assert len(list((tmp_path / "scored").rglob("part-*.parquet"))) > 1
