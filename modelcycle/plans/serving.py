@@ -13,7 +13,7 @@ from ..operators import experiments as ex
 from ..operators import monitoring as mon
 from ..operators import registry as rg
 from ..operators import scoring as sc
-from ..session import DEFAULT_AS_OF, data_work_dir, materialize
+from ..session import DEFAULT_AS_OF, data_work_dir, materialize, spread
 from ..sources.sink import append_new
 from ..sources.tables import Tables
 from . import training
@@ -84,7 +84,7 @@ def shadow_scores(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> Da
     same traffic before routing any of it to the candidate.
     """
     models = serving_models(spark, data_dir, as_of)
-    routed = sc.route(Tables(spark, data_dir).score_requests())
+    routed = sc.route(spread(Tables(spark, data_dir).score_requests()))
     valid = routed.where(F.col("error_type").isNull())
     rows = valid.select("request_id", "location", F.col("_sqft").alias("total_sqft"),
                         F.col("_bath").cast("double").alias("bath"), F.col("_bhk").cast("double").alias("bhk"))

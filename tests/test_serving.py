@@ -124,7 +124,15 @@ def piece_scorer(monkeypatch):
     monkeypatch.setattr(session, "SPREAD_ROWS", 100)
 
 
+def _tasks(df):
+    return df.select(F.spark_partition_id()).distinct().count()
+
+
 def test_streamed_requests_of_one_file_are_scored_by_many_tasks(spark, sf001, tmp_path, piece_scorer):
     scored = stream_score_and_log(spark, sf001, str(tmp_path))
     assert scored.count() == Tables(spark, sf001).score_requests().count()
     assert len(list((tmp_path / "scored").rglob("part-*.parquet"))) > 1
+
+
+def test_shadow_scoring_of_one_file_takes_many_tasks(spark, sf001, piece_scorer):
+    assert _tasks(jobs.shadow_scores(spark, sf001)) > 1
