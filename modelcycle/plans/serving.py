@@ -39,7 +39,7 @@ def batch_score_requests(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF
     ``log_path + '_errors'``; all appends are keyed, so a rerun adds nothing.
     """
     models = serving_models(spark, data_dir, as_of, production, candidate)
-    routed = sc.route(Tables(spark, data_dir).score_requests(), candidate_percent=candidate_percent,
+    routed = sc.route(spread(Tables(spark, data_dir).score_requests()), candidate_percent=candidate_percent,
                       production=production, candidate=candidate)
     scored = materialize(sc.score_routed(routed, models))
     write_log(scored, log_path or data_work_dir(spark, data_dir, "scored_requests"))

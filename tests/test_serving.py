@@ -136,3 +136,7 @@ def test_streamed_requests_of_one_file_are_scored_by_many_tasks(spark, sf001, tm
 
 def test_shadow_scoring_of_one_file_takes_many_tasks(spark, sf001, piece_scorer):
     assert _tasks(jobs.shadow_scores(spark, sf001)) > 1
+
+
+def test_batch_scoring_of_one_file_takes_many_tasks(spark, sf001, tmp_path, piece_scorer):
+    assert _tasks(jobs.batch_score_requests(spark, sf001, log_path=str(tmp_path / "log"))) > 1
